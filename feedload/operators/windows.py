@@ -167,11 +167,14 @@ def file_gap_breakdown(conformed: DataFrame, windows: DataFrame) -> DataFrame:
             F.count_if(~F.col("inside")).alias("outside"),
         )
     )
-    return per_file.join(keys, "file_name", "left").select(
+    zero = F.lit(0).cast("bigint")
+    return valid_windows(windows).select("file_name").join(per_file, "file_name", "left").join(
+        keys, "file_name", "left"
+    ).select(
         "file_name",
-        "rows_read",
-        "rejected",
-        (F.col("accepted") - F.coalesce("distinct_keys", F.lit(0))).alias("repeated"),
+        F.coalesce("rows_read", zero).alias("rows_read"),
+        F.coalesce("rejected", zero).alias("rejected"),
+        (F.coalesce("accepted", zero) - F.coalesce("distinct_keys", zero)).alias("repeated"),
         F.coalesce("outside", F.lit(0)).cast("bigint").alias("outside"),
         F.coalesce("inside", F.lit(0)).cast("bigint").alias("inside"),
     )
@@ -199,11 +202,12 @@ def load_accounting(conformed: DataFrame, windows: DataFrame, deduped: DataFrame
             F.count_if(F.col("is_stored").isNotNull()).alias("already_stored"),
         )
     )
-    return per_file.join(kept, "file_name", "left").select(
+    zero = F.lit(0).cast("bigint")
+    return w.join(per_file, "file_name", "left").join(kept, "file_name", "left").select(
         "file_name",
-        "rows_read",
-        "rejected",
-        (F.col("accepted") - F.coalesce("kept", F.lit(0))).alias("repeated"),
+        F.coalesce("rows_read", zero).alias("rows_read"),
+        F.coalesce("rejected", zero).alias("rejected"),
+        (F.coalesce("accepted", zero) - F.coalesce("kept", zero)).alias("repeated"),
         F.coalesce("already_stored", F.lit(0)).cast("bigint").alias("already_stored"),
         (F.coalesce("kept", F.lit(0)) - F.coalesce("already_stored", F.lit(0)))
         .cast("bigint")
