@@ -84,12 +84,26 @@ def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # SQL oracles.  Shared parts first: the incoming rows, their validity and reject reason.
 
-INCOMING_SQL = r"""
+def incoming_sql(empty_as_null: bool = False) -> str:
+    """CTEs ``incoming``, ``typed``, ``conformed`` and ``batch`` over ``bus_positions``.
+
+    With ``empty_as_null``, empty text cells read as null, as they do once written to a
+    file and read back.
+    """
+    text_cols = ["time_received", "inferred_direction_id", "inferred_phase", "inferred_route_id",
+                 "inferred_trip_id", "next_scheduled_stop_distance", "next_scheduled_stop_id"]
+    cols = []
+    for c in ["latitude", "longitude", "time_received", "vehicle_id", "distance_along_trip",
+              "inferred_direction_id", "inferred_phase", "inferred_route_id", "inferred_trip_id",
+              "next_scheduled_stop_distance", "next_scheduled_stop_id"]:
+        cols.append(f"NULLIF({c}, '') AS {c}" if empty_as_null and c in text_cols else c)
+    return _INCOMING_TEMPLATE.replace("@COLUMNS@", ",\n         ".join(cols))
+
+
+_INCOMING_TEMPLATE = r"""
 incoming AS (
   SELECT regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
-         latitude, longitude, time_received, vehicle_id, distance_along_trip,
-         inferred_direction_id, inferred_phase, inferred_route_id, inferred_trip_id,
-         next_scheduled_stop_distance, next_scheduled_stop_id
+         @COLUMNS@
   FROM bus_positions
   WHERE regexp_matches(file_path, '^incoming/[^/]+\.txt$')
 ),
@@ -113,6 +127,8 @@ batch AS (
   SELECT * FROM conformed WHERE reject_reason IS NULL AND file_day IS NOT NULL
 )"""
 
+INCOMING_SQL = incoming_sql()
+
 FEED_COLS_SQL = (
     "latitude, longitude, time_received, vehicle_id, distance_along_trip, inferred_direction_id, "
     "inferred_phase, inferred_route_id, inferred_trip_id, next_scheduled_stop_distance, next_scheduled_stop_id"
