@@ -103,11 +103,11 @@ def load_files(
     own_folder = run_folder is None
     folder = run_folder or session.new_run_folder(spark, "load")
 
-    listing = discover_files(spark, landing_root, landing)
+    listing = session.stage_table(discover_files(spark, landing_root, landing), folder, "listing")
     wins = windows.service_windows(listing.select("file_name"))
     valid = windows.valid_windows(wins)
     chosen = attempt(valid) if attempt is not None else valid
-    chosen_names = chosen.select("file_name").distinct()
+    chosen_names = session.stage_table(chosen.select("file_name").distinct(), folder, "chosen")
     invalid_names = wins.where(~F.col("valid")).select("file_name")
     to_read = listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi")
 
@@ -205,3 +205,105 @@ def load_date_range(
 
     result = load_files(spark, landing_root, targets, attempt=in_range, **kw)
     return result.where("attempted").select("file_name", "status", "rows_read", "rows_written", "reconciled")
+
+
+def reload_files(spark: SparkSession, landing_root: str, targets: LoadTargets, **kw) -> DataFrame:
+    """Load the same files twice; the second load must add nothing and give the same counts."""
+    first = load_files(spark, landing_root, targets, **kw)
+    second = load_files(spark, landing_root, targets, **kw)
+    a = first.select(
+        "file_name",
+        F.col("inserted").alias("inserted_first"),
+        F.col("rows_written").alias("written_first"),
+    )
+    b = second.select(
+        "file_name",
+        F.col("inserted").alias("inserted_second"),
+        F.col("rows_written").alias("written_second"),
+    )
+    return a.join(b, "file_name", "full").select(
+        "file_name", "inserted_first", "inserted_second", "written_first", "written_second"
+    )
+
+
+def _file_windows(spark: SparkSession, landing_root: str, landing: str) -> DataFrame:
+    return windows.service_windows(discover_files(spark, landing_root, landing).select("file_name"))
+
+
+def polling_passes(
+    spark: SparkSession,
+    landing_root: str,
+    targets: LoadTargets,
+    max_passes: int = 5,
+    landing: str = LANDING_DIR,
+    **kw,
+) -> DataFrame:
+    """Repeat the load over files not yet processed, ``max_passes`` times, busy or idle.
+
+    Each pass attempts every listed, valid-named file whose latest attempt did not
+    reconcile.  The loop runs on the driver, one load job per pass; the number of passes
+    is the parameter, not the number of files.
+    """
+    last = None
+    for _ in range(max_passes):
+        done = audit.latest_attempts(audit.attempts(sinks.read_audit(spark, targets.audit))).where(
+            "last_reconciled"
+        ).select("file_name")
+
+        def pending(valid: DataFrame, done=done) -> DataFrame:
+            return valid.join(done, "file_name", "left_anti")
+
+        result = load_files(spark, landing_root, targets, landing=landing, attempt=pending, **kw).where("attempted")
+        result = result.select("file_name", "rows_read", "rows_written")
+        last = result if last is None else last.join(result, "file_name", "left_anti").unionByName(result)
+        last = session.stage_table(last, session.new_run_folder(spark, "passes"), "last")
+    att = audit.attempts(sinks.read_audit(spark, targets.audit))
+    status = audit.file_status(_file_windows(spark, landing_root, landing), att, max_attempts=max_passes)
+    return status.join(last, "file_name", "left").select(
+        "file_name",
+        F.col("attempts").cast("int").alias("attempts"),
+        "status",
+        "rows_read",
+        "rows_written",
+    )
+
+
+def retry_pending_files(
+    spark: SparkSession,
+    landing_root: str,
+    targets: LoadTargets,
+    max_attempts: int = 5,
+    landing: str = LANDING_DIR,
+    **kw,
+) -> DataFrame:
+    """Load only the listed files still pending by the audit history; report status before and after."""
+    wins = _file_windows(spark, landing_root, landing)
+    prior_att = audit.attempts(sinks.read_audit(spark, targets.audit))
+    prior = audit.file_status(
+        wins.withColumn("valid", F.lit(True)), prior_att, max_attempts=max_attempts
+    ).select("file_name", F.col("status").alias("prior_status"))
+    prior = session.stage_table(prior, session.new_run_folder(spark, "retry"), "prior")
+    pending_names = prior.where(F.col("prior_status") == "pending").select("file_name")
+
+    def pending(valid: DataFrame) -> DataFrame:
+        return valid.join(pending_names, "file_name", "left_semi")
+
+    result = load_files(spark, landing_root, targets, landing=landing, attempt=pending, **kw)
+    after = audit.file_status(
+        wins, audit.attempts(sinks.read_audit(spark, targets.audit)), max_attempts=max_attempts
+    ).select("file_name", "status")
+    tried = result.where("attempted").select("file_name", "rows_read", "rows_written", "reconciled")
+    return (
+        prior.join(wins.select("file_name"), "file_name")
+        .join(tried, "file_name", "left")
+        .join(after, "file_name", "left")
+        .select(
+            "file_name",
+            "prior_status",
+            F.col("rows_written").isNotNull().alias("attempted"),
+            "rows_read",
+            "rows_written",
+            "reconciled",
+            "status",
+        )
+    )

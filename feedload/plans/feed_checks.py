@@ -110,7 +110,7 @@ incoming AS (
 typed AS (
   SELECT *,
     CASE WHEN regexp_matches(time_received, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
-              AND CAST(substr(time_received, 18, 2) AS INT) < 60
+              AND TRY_CAST(substr(time_received, 18, 2) AS INT) < 60
          THEN try_strptime(time_received, '%Y-%m-%d %H:%M:%S') END AS event_time,
     CASE WHEN regexp_matches(split_part(file_name, '.', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
          THEN CAST(try_strptime(split_part(file_name, '.', 1), '%Y-%m-%d') AS DATE) END AS file_day

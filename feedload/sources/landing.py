@@ -146,6 +146,27 @@ def read_feed(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFra
     return parse_lines(lines, headers, len(uris)), headers
 
 
+def header_cells(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFrame:
+    """Every cell of every data line with its file, header position (1-based) and column name.
+
+    Used to infer column types from the data; the cells are reduced per file and column
+    right after, in the same stage.
+    """
+    side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
+    joined = lines.join(side, "uri", "inner").where(
+        ~((F.col("block_start") == 0) & (F.col("line") == F.col("header")))
+    )
+    cells = joined.select(
+        "uri", "names", F.posexplode(F.split(F.col("line"), "\t", -1)).alias("idx", "cell")
+    )
+    return cells.where(F.col("idx") < F.size("names")).select(
+        base_name(F.col("uri")).alias("file_name"),
+        (F.col("idx") + 1).cast("int").alias("position"),
+        F.get(F.col("names"), F.col("idx")).alias("column_name"),
+        "cell",
+    )
+
+
 def read_tsv(spark: SparkSession, root: str, landing: str = LANDING_DIR) -> DataFrame:
     """Rows of every listed daily file, typed and tagged with the file's base name.
 
