@@ -29,7 +29,7 @@ from feedload import session
 from feedload.operators import audit, conform, keys, windows
 from feedload.schemas import FEED_COLUMNS, LANDING_DIR, REPORT_COLUMNS
 from feedload.sinks import tables as sinks
-from feedload.sources.landing import discover_files, read_feed
+from feedload.sources.landing import discover_files, parse_lines, read_headers, read_lines
 
 Clock = Callable[[], dt.datetime]
 
@@ -99,10 +99,8 @@ def load_files(
     Result columns: file_name, status, attempted, rows_read, rows_written, reconciled,
     inserted (new rows stored from the file).
     """
-    run_date = clock()
     own_folder = run_folder is None
     folder = run_folder or session.new_run_folder(spark, "load")
-
     listing = session.stage_table(discover_files(spark, landing_root, landing), folder, "listing")
     wins = windows.service_windows(listing.select("file_name"))
     valid = windows.valid_windows(wins)
@@ -110,11 +108,45 @@ def load_files(
     chosen_names = session.stage_table(chosen.select("file_name").distinct(), folder, "chosen")
     invalid_names = wins.where(~F.col("valid")).select("file_name")
     to_read = listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi")
+    uris = [r["uri"] for r in to_read.select("uri").collect()]
+    lines = read_lines(spark, uris) if uris else spark.createDataFrame([], LINES_SCHEMA)
+    result = load_lines(
+        spark, lines, to_read, chosen_names, targets, clock=clock, ops=ops, folder=folder, n_files=len(uris)
+    )
+    return session.stage_table(result, folder, "result")
+
+
+LINES_SCHEMA = "uri string, block_start bigint, line_id bigint, line string"
+
+
+def load_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    files: DataFrame,
+    chosen_names: DataFrame,
+    targets: LoadTargets,
+    *,
+    clock: Clock = _now,
+    ops: StoreOps = PARQUET,
+    folder: str,
+    n_files: int = 1,
+    rejects_epoch: int | None = None,
+) -> DataFrame:
+    """Load already listed files from their lines (``uri``, ``block_start``, ``line_id``, ``line``).
 
-    rows, _ = read_feed(spark, to_read)
+    ``files`` lists the files the lines come from (``file_name``, ``uri``); files named in
+    ``chosen_names`` are loaded and audited, files with invalid names are refused.  With
+    ``rejects_epoch`` the refused rows replace that epoch's part of the reject table, so
+    a replayed micro-batch writes them once.
+    """
+    run_date = clock()
+    wins = windows.service_windows(files.select("file_name"))
+    invalid_names = wins.where(~F.col("valid")).select("file_name")
+    headers = read_headers(lines)
+    rows = parse_lines(lines, headers, n_files)
     staged = session.stage_table(conform.conform_rows(rows), folder, "batch")
 
-    read_counts = windows.file_row_counts(to_read.select("file_name"), staged)
+    read_counts = windows.file_row_counts(files.select("file_name"), staged)
 
     refused = conform.refused_rows(
         staged.withColumn(
@@ -122,7 +154,10 @@ def load_files(
             F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reject_reason")),
         )
     )
-    sinks.append_rejects(refused, targets.rejects, run_date)
+    if rejects_epoch is None:
+        sinks.append_rejects(refused, targets.rejects, run_date)
+    else:
+        sinks.replace_epoch_rejects(refused, targets.rejects, run_date, rejects_epoch)
 
     attempted_counts = read_counts.join(chosen_names, "file_name", "left_semi")
     started = clock()
@@ -181,10 +216,6 @@ def load_files(
             F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         )
     )
-    result = session.stage_table(result, folder, "result")
-    if own_folder:
-        for name in ("batch", "new_rows"):
-            session.remove_own_folder(spark, f"{folder}/{name}")
     return result
 
 

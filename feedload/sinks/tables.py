@@ -68,6 +68,17 @@ def append_rejects(rejects: DataFrame, path: str, run_date: dt.datetime) -> None
     ).write.mode("append").parquet(path)
 
 
+def replace_epoch_rejects(rejects: DataFrame, path: str, run_date: dt.datetime, epoch: int) -> None:
+    """Write one micro-batch's refused rows as its own partition, replacing an earlier try of it."""
+    rejects.select(
+        F.lit(run_date).cast("timestamp_ntz").alias("run_date"),
+        "file_name",
+        "reason",
+        *FEED_COLUMNS,
+        F.lit(epoch).cast("bigint").alias("epoch"),
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
+
+
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     if not session.path_exists(spark, path):
         return spark.createDataFrame([], REJECT_SCHEMA)
