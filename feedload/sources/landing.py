@@ -9,7 +9,7 @@ the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,3 +174,21 @@ def read_tsv(spark: SparkSession, root: str, landing: str = LANDING_DIR) -> Data
     """
     rows, _ = read_feed(spark, discover_files(spark, root, landing))
     return rows.where("header_ok").select("file_name", *FEED_COLUMNS)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Line numbers from 1 within each file, for lines read by ``read_lines``.
+
+    A file may span several splits, read by different tasks.  Lines are ranked within
+    their split (bounded by the split size), and each split is offset by the lines of
+    the splits before it, a small table with one row per split.
+    """
+    per_split = lines.groupBy("uri", "block_start").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("uri", "block_start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("uri", "block_start").orderBy("line_id")
+    return lines.join(F.broadcast(offsets), ["uri", "block_start"]).select(
+        base_name(F.col("uri")).alias("file_name"),
+        (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
+        "line",
+    )
