@@ -78,19 +78,27 @@ def window_counts(stored: DataFrame, windows: DataFrame) -> DataFrame:
         time_text(F.col("window_start")).alias("lo"),
         time_text(F.col("window_end")).alias("hi"),
     )
-    first_date = F.date_format(F.col("window_start"), "yyyy-MM-dd")
     bounds = valid_windows(windows).agg(
-        F.min(first_date).alias("lo"),
-        F.max(F.date_format(F.col("window_end"), "yyyy-MM-dd")).alias("hi"),
+        F.min(F.to_date("window_start").cast("string")).alias("lo"),
+        F.max(F.to_date("window_end").cast("string")).alias("hi"),
     ).first()
     if bounds is None or bounds["lo"] is None:
         return valid.select("file_name", F.lit(0).cast("bigint").alias("rows_written"))
     pruned = stored.where(
         (F.col("report_date") >= bounds["lo"]) & (F.col("report_date") <= bounds["hi"])
     )
-    hours = hourly_counts(pruned).withColumn(
-        "hour_day", service_day(parse_report_time(F.col("report_hour")))
+    return window_counts_from_hours(hourly_counts(pruned), windows)
+
+
+def window_counts_from_hours(hourly: DataFrame, windows: DataFrame) -> DataFrame:
+    """Window counts from stored reports per hour label (``report_hour``, ``reports``)."""
+    valid = valid_windows(windows).select(
+        "file_name",
+        "service_day",
+        time_text(F.col("window_start")).alias("lo"),
+        time_text(F.col("window_end")).alias("hi"),
     )
+    hours = hourly.withColumn("hour_day", service_day(parse_report_time(F.col("report_hour"))))
     matched = valid.join(
         hours,
         (valid["service_day"] == hours["hour_day"])
