@@ -47,14 +47,15 @@ def filter_window(stored: DataFrame, lo: str, hi: str) -> DataFrame:
     """Stored reports with ``lo <= report_hour < hi``, compared as text; ``hi`` is excluded.
 
     Both bounds must be whole hours, so the text order equals the time order.  The
-    ``report_date`` bound lets a table partitioned by date skip the other dates.
+    ``report_date`` bound lets a table partitioned by date skip the other dates; the
+    date of a stored row is the date of its hour label, and rows without a date are kept.
     """
     for bound in (lo, hi):
         if len(bound) != 19 or not bound.endswith(":00:00"):
             raise ValueError(f"window bound must be a whole hour yyyy-MM-dd HH:00:00: {bound!r}")
+    date = F.col("report_date")
     return stored.where(
-        (F.col("report_date") >= lo[:10])
-        & (F.col("report_date") <= hi[:10])
+        (((date >= lo[:10]) & (date <= hi[:10])) | date.isNull())
         & (F.col("report_hour") >= lo)
         & (F.col("report_hour") < hi)
     )
@@ -84,9 +85,8 @@ def window_counts(stored: DataFrame, windows: DataFrame) -> DataFrame:
     ).first()
     if bounds is None or bounds["lo"] is None:
         return valid.select("file_name", F.lit(0).cast("bigint").alias("rows_written"))
-    pruned = stored.where(
-        (F.col("report_date") >= bounds["lo"]) & (F.col("report_date") <= bounds["hi"])
-    )
+    date = F.col("report_date")
+    pruned = stored.where(((date >= bounds["lo"]) & (date <= bounds["hi"])) | date.isNull())
     return window_counts_from_hours(hourly_counts(pruned), windows)
 
 

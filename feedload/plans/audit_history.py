@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedload.operators import audit
 from feedload.plans import reconciliation
-from feedload.plans.reconciliation import LISTED_SQL, listing
+from feedload.plans.reconciliation import LISTED_CTE, listing
 from feedload.sources.tables import read_table
 
 # Clock of the example attempt written by ``load_metrics``: start 1 s and finish 5 s after the run date.
@@ -41,7 +41,7 @@ def audit_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit history of file names the landing folder no longer lists, such as files moved away."""
-    latest = audit.latest_attempts(attempts_of(spark, tables_dir))
+    latest = audit.latest_attempts(attempts_of(spark, tables_dir)).where(F.col("file_name").isNotNull())
     return latest.join(listing(spark, tables_dir).select("file_name"), "file_name", "left_anti").select(
         "file_name", "attempts", "last_run_date", "last_reconciled"
     )
@@ -87,7 +87,7 @@ def load_metrics(spark: SparkSession, tables_dir: str, run_date: dt.datetime = E
     )
 
 
-ATTEMPTS_SQL = r"""
+ATTEMPTS_CTE = r"""
 att0 AS (
   SELECT file_name, run_date,
     max(CASE WHEN metric = 'record_count' THEN TRY_CAST(value AS BIGINT) END) AS record_count,
@@ -105,33 +105,33 @@ att AS (
   FROM att0
 )"""
 
-AUDIT_ATTEMPTS_SQL = f"""
-WITH {ATTEMPTS_SQL}
+AUDIT_ATTEMPTS_CTE = f"""
+WITH {ATTEMPTS_CTE}
 SELECT * FROM att
 """
 
 AUDIT_DAILY_SUMMARY_SQL = f"""
-WITH {ATTEMPTS_SQL}
+WITH {ATTEMPTS_CTE}
 SELECT CAST(run_date AS DATE) AS run_day, count(*) AS attempts, count(DISTINCT file_name) AS files,
        count(*) FILTER (WHERE finished) AS finished, count(*) FILTER (WHERE reconciled) AS reconciled
 FROM att GROUP BY 1
 """
 
 AUDIT_ORPHANS_SQL = f"""
-WITH {ATTEMPTS_SQL}, {LISTED_SQL}
+WITH {ATTEMPTS_CTE}, {LISTED_CTE}
 SELECT file_name, count(*) AS attempts, max(run_date) AS last_run_date, arg_max(reconciled, run_date) AS last_reconciled
 FROM att WHERE file_name NOT IN (SELECT file_name FROM listed) GROUP BY file_name
 """
 
-STALLED_ATTEMPTS_SQL = f"""
-WITH {ATTEMPTS_SQL}
+STALLED_ATTEMPTS_CTE = f"""
+WITH {ATTEMPTS_CTE}
 SELECT a.file_name, a.run_date, a.started_at, a.record_count,
        (SELECT count(*) FROM att b WHERE b.file_name = a.file_name AND b.run_date > a.run_date) AS later_attempts
 FROM att a WHERE NOT a.finished
 """
 
 WRITE_DURATIONS_SQL = f"""
-WITH {ATTEMPTS_SQL}
+WITH {ATTEMPTS_CTE}
 SELECT file_name, run_date,
        CAST(epoch_us(finished_at) - epoch_us(started_at) AS DOUBLE) / 1000000 AS seconds,
        CASE WHEN epoch_us(finished_at) - epoch_us(started_at) > 0
@@ -140,7 +140,7 @@ FROM att WHERE started_at IS NOT NULL AND finished_at IS NOT NULL
 """
 
 FILE_STATUS_SQL = f"""
-WITH {ATTEMPTS_SQL}, {LISTED_SQL},
+WITH {ATTEMPTS_CTE}, {LISTED_CTE},
 latest AS (
   SELECT file_name, count(*) AS attempts, max(run_date) AS last_run_date, arg_max(reconciled, run_date) AS last_reconciled
   FROM att GROUP BY file_name
@@ -155,7 +155,7 @@ FROM windows w LEFT JOIN latest l USING (file_name)
 """
 
 LOAD_METRICS_SQL = f"""
-WITH {LISTED_SQL},
+WITH {LISTED_CTE},
 counts AS (
   SELECT l.file_name, (SELECT count(*) FROM bus_positions b WHERE b.file_path = l.file_path) AS rows_read
   FROM listed l

@@ -127,19 +127,19 @@ batch AS (
   SELECT * FROM conformed WHERE reject_reason IS NULL AND file_day IS NOT NULL
 )"""
 
-INCOMING_SQL = incoming_sql()
+INCOMING_CTE = incoming_sql()
 
-FEED_COLS_SQL = (
+FEED_COLS_LIST = (
     "latitude, longitude, time_received, vehicle_id, distance_along_trip, inferred_direction_id, "
     "inferred_phase, inferred_route_id, inferred_trip_id, next_scheduled_stop_distance, next_scheduled_stop_id"
 )
 
-VALUE_COLS_SQL = (
+VALUE_COLS_LIST = (
     "latitude, longitude, distance_along_trip, inferred_direction_id, "
     "inferred_phase, inferred_route_id, inferred_trip_id, next_scheduled_stop_distance, next_scheduled_stop_id"
 )
 
-DEDUPED_SQL = r"""
+DEDUPED_CTE = r"""
 deduped AS (
   SELECT file_name, latitude, longitude, time_received, vehicle_id, distance_along_trip,
          inferred_direction_id, inferred_phase, inferred_route_id, inferred_trip_id,
@@ -156,7 +156,7 @@ deduped AS (
 )"""
 
 CONFORM_SCHEMA_SQL = f"""
-WITH {INCOMING_SQL}
+WITH {INCOMING_CTE}
 SELECT file_name, latitude, longitude, event_time AS time_received, vehicle_id, distance_along_trip,
        inferred_direction_id, inferred_phase, inferred_route_id, inferred_trip_id,
        next_scheduled_stop_distance, next_scheduled_stop_id, reject_reason
@@ -164,23 +164,23 @@ FROM conformed
 """
 
 REJECT_NULL_KEYS_SQL = f"""
-WITH {INCOMING_SQL}
-SELECT file_name, {FEED_COLS_SQL}
+WITH {INCOMING_CTE}
+SELECT file_name, {FEED_COLS_LIST}
 FROM incoming WHERE vehicle_id IS NULL OR time_received IS NULL OR time_received = ''
 """
 
 DUPLICATE_KEYS_SQL = f"""
-WITH {INCOMING_SQL}
+WITH {INCOMING_CTE}
 SELECT time_received, vehicle_id, count(*) AS n, count(DISTINCT file_name) AS files,
-       count(DISTINCT ({FEED_COLS_SQL})) AS variants
+       count(DISTINCT ({FEED_COLS_LIST})) AS variants
 FROM batch GROUP BY time_received, vehicle_id HAVING count(*) > 1
 """
 
 CONFLICTING_KEYS_SQL = f"""
-WITH {INCOMING_SQL},
+WITH {INCOMING_CTE},
 per_key AS (
   SELECT time_received, vehicle_id,
-         count(DISTINCT ({VALUE_COLS_SQL})) AS variants,
+         count(DISTINCT ({VALUE_COLS_LIST})) AS variants,
          list_sort(list_filter([
            {", ".join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END" for c in ["latitude", "longitude", "distance_along_trip", "inferred_direction_id", "inferred_phase", "inferred_route_id", "inferred_trip_id", "next_scheduled_stop_distance", "next_scheduled_stop_id"])}
          ], lambda x: x IS NOT NULL)) AS differing
@@ -190,12 +190,12 @@ SELECT * FROM per_key WHERE variants >= 2
 """
 
 EXACT_REPEATS_SQL = f"""
-SELECT file_path, {FEED_COLS_SQL}, count(*) AS copies
+SELECT file_path, {FEED_COLS_LIST}, count(*) AS copies
 FROM bus_positions GROUP BY ALL HAVING count(*) > 1
 """
 
 CROSS_FILE_KEYS_SQL = f"""
-WITH {INCOMING_SQL},
+WITH {INCOMING_CTE},
 per_key AS (
   SELECT time_received, vehicle_id, list_sort(list(DISTINCT file_name)) AS files, any_value(event_time) AS t
   FROM batch GROUP BY time_received, vehicle_id HAVING count(DISTINCT file_name) > 1
@@ -207,19 +207,19 @@ FROM per_key
 """
 
 DEDUPE_BY_KEY_SQL = f"""
-WITH {INCOMING_SQL}, {DEDUPED_SQL}
+WITH {INCOMING_CTE}, {DEDUPED_CTE}
 SELECT * FROM deduped
 """
 
 NEW_ROWS_SQL = f"""
-WITH {INCOMING_SQL}, {DEDUPED_SQL}
+WITH {INCOMING_CTE}, {DEDUPED_CTE}
 SELECT d.*, substr(d.time_received, 1, 13) || ':00:00' AS report_hour, substr(d.time_received, 1, 10) AS report_date
 FROM deduped d
 WHERE NOT EXISTS (SELECT 1 FROM stored_positions s WHERE s.time_received = d.time_received AND s.vehicle_id = d.vehicle_id)
 """
 
 STORE_CONFLICTS_SQL = f"""
-WITH {INCOMING_SQL}, {DEDUPED_SQL},
+WITH {INCOMING_CTE}, {DEDUPED_CTE},
 joined AS (
   SELECT d.time_received, d.vehicle_id, d.file_name,
          list_sort(list_filter([
@@ -232,7 +232,7 @@ SELECT * FROM joined WHERE len(differing) > 0
 """
 
 REPORT_LABELS_SQL = f"""
-WITH {INCOMING_SQL}
+WITH {INCOMING_CTE}
 SELECT file_name, time_received, vehicle_id,
        substr(time_received, 1, 13) || ':00:00' AS report_hour, substr(time_received, 1, 10) AS report_date
 FROM conformed WHERE reject_reason IS NULL

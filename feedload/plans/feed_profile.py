@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedload.functions.times import parse_report_time, service_day
 from feedload.operators import approx, conform, keys, profile
-from feedload.plans.feed_checks import INCOMING_SQL, DEDUPED_SQL, batch, conformed, incoming
+from feedload.plans.feed_checks import INCOMING_CTE, DEDUPED_CTE, batch, conformed, incoming
 from feedload.plans.reconciliation import windows_of
 from feedload.schemas import FEED_COLUMNS
 from feedload.sources.tables import read_table
@@ -148,7 +148,7 @@ FROM stored_positions GROUP BY 1
 """
 
 FEED_GAPS_SQL = f"""
-WITH {INCOMING_SQL},
+WITH {INCOMING_CTE},
 span AS (
   SELECT strftime(h, '%Y-%m-%d %H:%M:%S') AS report_hour, CAST(h - INTERVAL 4 HOUR AS DATE) AS service_day
   FROM (SELECT unnest(range(TIMESTAMP '2025-06-02 04:00:00', TIMESTAMP '2025-07-02 04:00:00', INTERVAL 1 HOUR)) AS h)
@@ -158,7 +158,7 @@ WHERE report_hour NOT IN (SELECT substr(time_received, 1, 13) || ':00:00' FROM c
 """
 
 TEXT_NULL_AUDIT_SQL = f"""
-WITH {INCOMING_SQL},
+WITH {INCOMING_CTE},
 cells AS (
   {" UNION ALL ".join(
       f"SELECT file_name, '{c}' AS column_name, "
@@ -181,7 +181,7 @@ FROM c WHERE route <> '' GROUP BY route
 """
 
 VEHICLE_DAY_COVERAGE_SQL = f"""
-WITH {INCOMING_SQL}, {DEDUPED_SQL},
+WITH {INCOMING_CTE}, {DEDUPED_CTE},
 r AS (
   SELECT vehicle_id, time_received, strptime(time_received, '%Y-%m-%d %H:%M:%S') AS t FROM deduped
 ),

@@ -60,11 +60,11 @@ def export_store_by_date(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def _reject_report_sql() -> str:
-    from feedload.plans.feed_checks import FEED_COLS_SQL, INCOMING_SQL
+    from feedload.plans.feed_checks import FEED_COLS_LIST, INCOMING_CTE
 
     return f"""
-WITH {INCOMING_SQL}
-SELECT file_name, CASE WHEN file_day IS NULL THEN 'invalid_name' ELSE reject_reason END AS reason, {FEED_COLS_SQL}
+WITH {INCOMING_CTE}
+SELECT file_name, CASE WHEN file_day IS NULL THEN 'invalid_name' ELSE reject_reason END AS reason, {FEED_COLS_LIST}
 FROM conformed WHERE file_day IS NULL OR reject_reason IS NOT NULL
 """
 
