@@ -20,7 +20,7 @@ def write(root: str, rel: str, header: list[str] | None, rows: list[dict], bom:
     with open(path, "w", encoding="utf-8", newline="") as out:
         if header is None:
             return
-        out.write(("﻿" if bom else "") + "\t".join(header) + "\n")
+        out.write(("\ufeff" if bom else "") + "\t".join(header) + "\n")
         for r in rows:
             out.write("\t".join("" if r.get(c) is None else str(r.get(c)) for c in header) + "\n")
 
