@@ -10,7 +10,7 @@ from feedload.functions.times import parse_date
 
 def base_name(path: Column) -> Column:
     """Text after the last ``/`` of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def day_of_file_name(name: Column) -> Column:

@@ -59,9 +59,26 @@ def accepted_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("reject_reason").isNull())
 
 
-def batch_rows(conformed: DataFrame) -> DataFrame:
-    """Rows a batch load stores or deduplicates: accepted, from files whose name gives a day."""
-    return accepted_rows(conformed).where(day_of_file_name(F.col("file_name")).isNotNull())
+def valid_file_names(rows: DataFrame) -> list[str]:
+    """Names among the rows' files that give a service day, decided once per distinct name.
+
+    Only the ``file_name`` column is read and reduced to its distinct values, one per
+    daily file, so the list stays small however many rows the files hold.
+    """
+    names = rows.select("file_name").distinct()
+    return [r[0] for r in names.where(day_of_file_name(F.col("file_name")).isNotNull()).collect()]
+
+
+def batch_rows(conformed: DataFrame, valid_names: list[str] | None = None) -> DataFrame:
+    """Rows a batch load stores or deduplicates: accepted, from files whose name gives a day.
+
+    With ``valid_names`` (the valid names among the batch's files, known from the file
+    listing) each row is tested by set membership instead of parsing its file's name.
+    """
+    accepted = accepted_rows(conformed)
+    if valid_names is None:
+        return accepted.where(day_of_file_name(F.col("file_name")).isNotNull())
+    return accepted.where(F.col("file_name").isin(valid_names))
 
 
 def reject_null_keys(rows: DataFrame) -> DataFrame:
@@ -77,15 +94,18 @@ def reject_null_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def refused_rows(conformed: DataFrame) -> DataFrame:
+def refused_rows(conformed: DataFrame, invalid_names: list[str] | None = None) -> DataFrame:
     """Every row a batch load refuses, with the first reason that applies.
 
     Rows of a file whose name is not a service day are refused as ``invalid_name``;
-    the others carry their conform reason.  Repeated keys are not refusals.
+    the others carry their conform reason.  Repeated keys are not refusals.  With
+    ``invalid_names`` known from the file listing, names are tested by membership.
     """
-    reason = F.when(
-        day_of_file_name(F.col("file_name")).isNull(), F.lit("invalid_name")
-    ).otherwise(F.col("reject_reason"))
+    if invalid_names is None:
+        bad_name = day_of_file_name(F.col("file_name")).isNull()
+    else:
+        bad_name = F.col("file_name").isin(invalid_names)
+    reason = F.when(bad_name, F.lit("invalid_name")).otherwise(F.col("reject_reason"))
     return conformed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "file_name", "reason", *FEED_COLUMNS
     )

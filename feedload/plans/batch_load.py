@@ -148,11 +148,13 @@ def load_lines(
 
     read_counts = windows.file_row_counts(files.select("file_name"), staged)
 
+    invalid_list = [r[0] for r in invalid_names.collect()]
     refused = conform.refused_rows(
         staged.withColumn(
             "reject_reason",
             F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reject_reason")),
-        )
+        ),
+        invalid_list,
     )
     if rejects_epoch is None:
         sinks.append_rejects(refused, targets.rejects, run_date)
@@ -169,7 +171,7 @@ def load_lines(
         targets.audit,
     )
 
-    batch = conform.batch_rows(staged.where("header_ok")).join(
+    batch = conform.accepted_rows(staged.where("header_ok")).join(
         F.broadcast(chosen_names), "file_name", "left_semi"
     )
     deduped = keys.dedupe_by_key(batch)

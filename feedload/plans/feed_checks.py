@@ -24,7 +24,8 @@ def conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform.batch_rows(conformed(spark, tables_dir))
+    rows = incoming(spark, tables_dir)
+    return conform.batch_rows(conform.conform_rows(rows), conform.valid_file_names(rows))
 
 
 def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:

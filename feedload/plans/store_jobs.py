@@ -23,7 +23,11 @@ def reject_report(spark: SparkSession, tables_dir: str, reject_path: str | None
     """Quarantine every incoming row a batch load would refuse, with its reason, in a reject table."""
     path = reject_path or session.new_run_folder(spark, "rejects")
     run_date = dt.datetime.now()
-    sinks.append_rejects(conform.refused_rows(conformed(spark, tables_dir)), path, run_date)
+    rows = conformed(spark, tables_dir)
+    names = rows.select("file_name").distinct()
+    valid = set(conform.valid_file_names(names))
+    invalid = [r[0] for r in names.collect() if r[0] not in valid]
+    sinks.append_rejects(conform.refused_rows(rows, invalid), path, run_date)
     return sinks.read_rejects(spark, path).where(F.col("run_date") == F.lit(run_date).cast("timestamp_ntz")).select(
         "file_name", "reason", *FEED_COLUMNS
     )

@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the cluster's parallelism before per-row work.
+
+    A table stored as a few large row groups is scanned by a few tasks; per-row parsing
+    would then run on a few cores.  A large input already has many splits and is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def directly_under(path: F.Column, landing: str = LANDING_DIR, suffix: str | None = ".txt") -> F.Column:
     """True for paths directly in the landing folder (not in a subfolder), with the suffix."""
     tail = r"[^/]+" + (r"\.txt" if suffix == ".txt" else "")
@@ -26,7 +37,7 @@ def incoming_rows(positions: DataFrame, landing: str = LANDING_DIR) -> DataFrame
     Takes rows shaped as the daily files hold them, with the path of their file, and keeps
     those of ``.txt`` files directly in the landing folder.
     """
-    return positions.where(directly_under(F.col("file_path"), landing)).select(
+    return spread(positions).where(directly_under(F.col("file_path"), landing)).select(
         base_name(F.col("file_path")).alias("file_name"), *FEED_COLUMNS
     )
 
