@@ -125,3 +125,31 @@ def report_gaps(deduped: DataFrame, offset_hours: int = WINDOW_OFFSET_HOURS) ->
     order = Window.partitionBy("vehicle_id", "service_day").orderBy("t")
     gap = F.timestamp_diff("MICROSECOND", F.lag("t").over(order), F.col("t"))
     return rows.select("service_day", (gap / 1_000_000).alias("gap")).where(F.col("gap").isNotNull())
+
+
+def route_hourly_volume(accepted: DataFrame) -> DataFrame:
+    """Accepted reports and distinct vehicles per normalised route code and hour label.
+
+    Rows without a route code (such as deadhead runs) are left out.  A route carrying a
+    large share of the feed is combined map-side before the shuffle.
+    """
+    route = normal_route(F.col("inferred_route_id"))
+    coded = accepted.select(
+        route.alias("route"), report_hour(F.col("time_received")).alias("report_hour"), "vehicle_id"
+    ).where(F.col("route").isNotNull() & (F.col("route") != ""))
+    return coded.groupBy("route", "report_hour").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("vehicle_id").alias("vehicles")
+    )
+
+
+def position_quality(rows: DataFrame) -> DataFrame:
+    """Per file: rows, rows without a position, rows at 0/0, and rows with a usable position."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    missing = lat.isNull() | lon.isNull()
+    zero = (lat == 0) & (lon == 0)
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(missing).alias("missing_position"),
+        F.count_if(zero).alias("zero_position"),
+        F.count_if(~missing & ~zero).alias("usable_position"),
+    )

@@ -137,6 +137,36 @@ def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float
     )
 
 
+def route_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted incoming reports and vehicles per normalised route and hour label."""
+    return profile.route_hourly_volume(conform.accepted_rows(conformed(spark, tables_dir)))
+
+
+def position_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incoming file: rows without a position, at 0/0, and usable."""
+    return profile.position_quality(incoming(spark, tables_dir))
+
+
+ROUTE_HOURLY_VOLUME_SQL = f"""
+WITH {INCOMING_CTE},
+c AS (
+  SELECT upper(regexp_replace(inferred_route_id, '^[ \\t\u00a0]+|[ \\t\u00a0]+$', '', 'g')) AS route,
+         substr(time_received, 1, 13) || ':00:00' AS report_hour, vehicle_id
+  FROM conformed WHERE reject_reason IS NULL
+)
+SELECT route, report_hour, count(*) AS reports, count(DISTINCT vehicle_id) AS vehicles
+FROM c WHERE route IS NOT NULL AND route <> '' GROUP BY 1, 2
+"""
+
+POSITION_QUALITY_SQL = f"""
+WITH {INCOMING_CTE}
+SELECT file_name, count(*) AS rows,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_position,
+       count(*) FILTER (WHERE latitude = 0 AND longitude = 0) AS zero_position,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)) AS usable_position
+FROM incoming GROUP BY file_name
+"""
+
 HOURLY_REPORT_COUNTS_SQL = """
 SELECT report_hour, count(*) AS reports, count(DISTINCT vehicle_id) AS vehicles FROM stored_positions GROUP BY 1
 """
