@@ -101,11 +101,11 @@ def load_files(
     """
     own_folder = run_folder is None
     folder = run_folder or session.new_run_folder(spark, "load")
-    listing = session.stage_table(discover_files(spark, landing_root, landing), folder, "listing")
+    listing = session.small_table(discover_files(spark, landing_root, landing))
     wins = windows.service_windows(listing.select("file_name"))
     valid = windows.valid_windows(wins)
     chosen = attempt(valid) if attempt is not None else valid
-    chosen_names = session.stage_table(chosen.select("file_name").distinct(), folder, "chosen")
+    chosen_names = session.small_table(chosen.select("file_name").distinct())
     invalid_names = wins.where(~F.col("valid")).select("file_name")
     to_read = listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi")
     uris = [r["uri"] for r in to_read.select("uri").collect()]
@@ -113,7 +113,7 @@ def load_files(
     result = load_lines(
         spark, lines, to_read, chosen_names, targets, clock=clock, ops=ops, folder=folder, n_files=len(uris)
     )
-    return session.stage_table(result, folder, "result")
+    return session.small_table(result)
 
 
 LINES_SCHEMA = "uri string, block_start bigint, line_id bigint, line string"
@@ -191,7 +191,7 @@ def load_lines(
         )
         .withColumn("reconciled", F.col("rows_read") == F.col("rows_written"))
     )
-    outcome = session.stage_table(outcome, folder, "outcome")
+    outcome = session.small_table(outcome)
     finished = clock()
     ops.append_audit(
         spark,
