@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedload import session
 from feedload.operators import audit, conform, keys, windows
-from feedload.schemas import FEED_COLUMNS, LANDING_DIR, REPORT_COLUMNS
+from feedload.schemas import LANDING_DIR, REPORT_COLUMNS
 from feedload.sinks import tables as sinks
 from feedload.sources.landing import discover_files, parse_lines, read_headers, read_lines
 

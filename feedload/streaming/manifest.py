@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedload import session
 from feedload.operators import windows
 from feedload.sources.tables import listed_files
 from feedload.streaming.arrivals import read_epochs, run, write_epoch
@@ -84,5 +83,3 @@ def arrival_results(spark: SparkSession, results: str) -> DataFrame:
         "file_name", "arrival_rank", "service_day", "days_behind", "out_of_order"
     )
 
-
-__all__ = ["arrival_order", "arrival_results", "session"]
