@@ -48,11 +48,19 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_layouts_of_files(spark: SparkSession, root: str, folder: str = LANDING_DIR) -> DataFrame:
-    """Each listed file's header against the report columns, read from the files themselves."""
+    """Each listed file's header against the report columns, read from the files themselves.
+
+    The line reader drops a leading byte-order mark, so the mark is looked for in each
+    file's first bytes and put back before the header is checked.
+    """
     files = landing.discover_files(spark, root, folder)
     uris = [r["uri"] for r in files.select("uri").collect()]
+    marked = [u for u in uris if landing.starts_with_bom(spark, u)]
     headers = landing.read_headers(landing.read_lines(spark, uris))
-    return layouts.header_layouts(headers.select(landing.base_name(F.col("uri")).alias("file_name"), "header"))
+    restored = F.when(F.col("uri").isin(marked), F.concat(F.lit(landing.BOM), F.col("header"))).otherwise(F.col("header"))
+    return layouts.header_layouts(
+        headers.select(landing.base_name(F.col("uri")).alias("file_name"), restored.alias("header"))
+    )
 
 
 HEADER_LAYOUTS_SQL = r"""

@@ -192,3 +192,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
         (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def starts_with_bom(spark: SparkSession, uri: str) -> bool:
+    """Whether a file's first three bytes are a UTF-8 byte-order mark.
+
+    Hadoop's line reader drops that mark from a file's first line, so it is looked for
+    in the bytes themselves; only three bytes of the file are read.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(uri)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        head = [stream.read() for _ in range(3)]
+    finally:
+        stream.close()
+    return head == [0xEF, 0xBB, 0xBF]

@@ -81,3 +81,14 @@ def test_polling_gives_up_after_five_unreconciled_attempts(spark, scratch):
     assert got["2014-08-01.txt"] == (1, "processed")
     assert got["2014-08-02.txt"] == (5, "failed")
     assert got["notes.txt"] == (0, "invalid_name")
+
+
+def test_header_layouts_read_from_files(spark, scratch):
+    reconciliation_cases(f"{scratch}/landing")
+    got = {r["file_name"]: (r["has_bom"], tuple(r["missing"]), tuple(r["unknown"]), r["reordered"], r["loadable"])
+           for r in landing_checks.header_layouts_of_files(spark, f"{scratch}/landing").collect()}
+    assert got["2014-08-03.txt"] == (True, (), (), False, True)
+    assert got["2014-08-02.txt"] == (False, (), (), True, True)
+    assert got["2014-08-04.txt"] == (False, ("next_scheduled_stop_id",), (), False, True)
+    assert got["notes.txt"][2] == ("Feed paused for maintenance.",) and not got["notes.txt"][4]
+    assert "2014-08-07.txt" not in got
