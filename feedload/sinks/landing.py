@@ -27,7 +27,8 @@ def land_files(
 
     ``grouped`` says every file's lines already come from a single task (as the xz
     decoder produces them), which saves the shuffle that otherwise brings each file's
-    lines together.  Landing a name again replaces the earlier file.  Returns the names.
+    lines together.  Landing a name again replaces the earlier file in one atomic rename,
+    so a reader sees the old text or the new one, whole.  Returns the names.
     """
     spark: SparkSession = lines.sparkSession
     staging = f"{root.rstrip('/')}/.staging-{uuid.uuid4().hex[:12]}"
@@ -54,15 +55,23 @@ def land_files(
         if len(parts) != 1:
             raise RuntimeError(f"{file_name}: expected one written part, found {len(parts)}; land with grouped=False")
         target = jvm.org.apache.hadoop.fs.Path(target_dir, file_name)
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not publish {file_name}")
+        _replace(spark, parts[0], target)
         landed.append(file_name)
     session.remove_own_folder(spark, staging)
     return sorted(landed)
 
 
+def _replace(spark: SparkSession, src, dst) -> None:
+    """Rename ``src`` onto ``dst`` in one atomic step, replacing a file already there."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(src, dst, options)
+
+
 def _unescape(text: str) -> str:
     out, i = [], 0
     while i < len(text):

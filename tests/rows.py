@@ -1,4 +1,4 @@
-"""Small feed rows built by the tests, with the odd cases the loader must handle."""
+"""Small feed rows made up for the tests, with the odd cases the loader must handle."""
 
 from __future__ import annotations
 

@@ -95,3 +95,12 @@ def test_fetch_turns_failures_into_rows(spark, scratch):
            archives.fetch_urls(manifest, mirror, concurrency=2, keep_content=False).collect()}
     size = os.path.getsize(good)
     assert got == {0: (True, size, True), 1: (True, size, True), 2: (False, None, False)}
+
+
+def test_landing_again_replaces_the_file(spark, scratch):
+    first = spark.createDataFrame([("a.txt", 1, "old")], "file_name string, line_no bigint, line string")
+    second = spark.createDataFrame([("a.txt", 1, "new"), ("a.txt", 2, "text")], "file_name string, line_no bigint, line string")
+    land_files(first, f"{scratch}/landing")
+    land_files(second, f"{scratch}/landing")
+    with open(os.path.join(local(scratch), "landing/incoming/a.txt"), encoding="utf-8") as f:
+        assert f.read() == "new\ntext\n"
