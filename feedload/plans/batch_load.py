@@ -107,7 +107,7 @@ def load_files(
     chosen = attempt(valid) if attempt is not None else valid
     chosen_names = session.small_table(chosen.select("file_name").distinct())
     invalid_names = wins.where(~F.col("valid")).select("file_name")
-    to_read = listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi")
+    to_read = session.small_table(listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi"))
     uris = [r["uri"] for r in to_read.select("uri").collect()]
     lines = read_lines(spark, uris) if uris else spark.createDataFrame([], LINES_SCHEMA)
     result = load_lines(
@@ -140,13 +140,13 @@ def load_lines(
     a replayed micro-batch writes them once.
     """
     run_date = clock()
-    wins = windows.service_windows(files.select("file_name"))
+    wins = session.small_table(windows.service_windows(files.select("file_name")))
     invalid_names = wins.where(~F.col("valid")).select("file_name")
     headers = read_headers(lines)
     rows = parse_lines(lines, headers, n_files)
     staged = session.stage_table(conform.conform_rows(rows), folder, "batch")
 
-    read_counts = windows.file_row_counts(files.select("file_name"), staged)
+    read_counts = session.small_table(windows.file_row_counts(files.select("file_name"), staged))
 
     invalid_list = [r[0] for r in invalid_names.collect()]
     refused = conform.refused_rows(
@@ -179,9 +179,11 @@ def load_lines(
     stored = ops.read(spark, targets.store).where(F.col("report_date").isin(dates))
     fresh = session.stage_table(keys.new_rows(deduped, stored), folder, "new_rows")
     ops.append(fresh.select(*REPORT_COLUMNS), targets.store)
-    inserted = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = session.small_table(fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted")))
 
-    written = ops.window_counts(spark, targets.store, wins.join(chosen_names, "file_name", "left_semi"))
+    written = session.small_table(
+        ops.window_counts(spark, targets.store, wins.join(chosen_names, "file_name", "left_semi"))
+    )
     outcome = (
         attempted_counts.join(written, "file_name", "left")
         .select(

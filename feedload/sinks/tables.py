@@ -33,13 +33,22 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_reports(rows: DataFrame, path: str) -> None:
-    """Append labelled report rows, partitioned by ``report_date``, without touching stored files."""
-    rows.select(*REPORT_COLUMNS).write.mode("append").partitionBy("report_date").parquet(path)
+    """Append labelled report rows, partitioned by ``report_date``, without touching stored files.
+
+    Rows are rebalanced on ``report_date`` first: adaptive execution splits a date with many
+    rows over several writers and merges small ones, so each date gets a few files of a
+    sensible size rather than one small file per task and date.
+    """
+    rows.select(*REPORT_COLUMNS).hint("rebalance", "report_date").write.mode("append").partitionBy(
+        "report_date"
+    ).parquet(path)
 
 
 def write_store_copy(rows: DataFrame, path: str) -> None:
     """Write the whole report table to ``path``, replacing an earlier copy; partitioned by date."""
-    rows.select(*REPORT_COLUMNS).write.mode("overwrite").partitionBy("report_date").parquet(path)
+    rows.select(*REPORT_COLUMNS).hint("rebalance", "report_date").write.mode("overwrite").partitionBy(
+        "report_date"
+    ).parquet(path)
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
