@@ -140,15 +140,17 @@ def load_lines(
     a replayed micro-batch writes them once.
     """
     run_date = clock()
-    wins = session.small_table(windows.service_windows(files.select("file_name")))
-    invalid_names = wins.where(~F.col("valid")).select("file_name")
+    win_df = windows.service_windows(files.select("file_name"))
+    win_rows = win_df.collect()
+    wins = spark.createDataFrame(win_rows, win_df.schema)
+    invalid_list = [r["file_name"] for r in win_rows if not r["valid"]]
+    invalid_names = spark.createDataFrame([(n,) for n in invalid_list], "file_name string")
     headers = read_headers(lines)
     rows = parse_lines(lines, headers, n_files)
     staged = session.stage_table(conform.conform_rows(rows), folder, "batch")
 
     read_counts = session.small_table(windows.file_row_counts(files.select("file_name"), staged))
 
-    invalid_list = [r[0] for r in invalid_names.collect()]
     refused = conform.refused_rows(
         staged.withColumn(
             "reject_reason",
@@ -179,11 +181,9 @@ def load_lines(
     stored = ops.read(spark, targets.store).where(F.col("report_date").isin(dates))
     fresh = session.stage_table(keys.new_rows(deduped, stored), folder, "new_rows")
     ops.append(fresh.select(*REPORT_COLUMNS), targets.store)
-    inserted = session.small_table(fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted")))
+    inserted = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
 
-    written = session.small_table(
-        ops.window_counts(spark, targets.store, wins.join(chosen_names, "file_name", "left_semi"))
-    )
+    written = ops.window_counts(spark, targets.store, wins.join(chosen_names, "file_name", "left_semi"))
     outcome = (
         attempted_counts.join(written, "file_name", "left")
         .select(
