@@ -18,16 +18,18 @@ KEEP_ORDER = ["file_name"] + VALUE_COLUMNS
 
 
 def duplicate_keys(batch: DataFrame) -> DataFrame:
-    """Keys held by two or more batch rows, with rows, distinct files and distinct row variants."""
+    """Keys held by two or more batch rows, with rows, distinct files and distinct row variants.
+
+    Rows are first counted per key with a hash aggregate; only the rows of repeated keys
+    go on to the distinct counts.
+    """
+    counts = batch.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    repeated = batch.join(counts, KEY_COLUMNS, "inner")
     variant = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    return (
-        batch.groupBy(*KEY_COLUMNS)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct("file_name").alias("files"),
-            F.count_distinct(variant).alias("variants"),
-        )
-        .where(F.col("n") > 1)
+    return repeated.groupBy(*KEY_COLUMNS).agg(
+        F.first("n").alias("n"),
+        F.count_distinct("file_name").alias("files"),
+        F.count_distinct(variant).alias("variants"),
     )
 
 
@@ -39,11 +41,17 @@ def _differs(c: str) -> F.Column:
 
 
 def conflicting_keys(batch: DataFrame) -> DataFrame:
-    """Repeated keys whose rows disagree in some non-key column, naming the columns that differ."""
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    aggs = [F.count_distinct(values).alias("variants")]
+    """Repeated keys whose rows disagree in some non-key column, naming the columns that differ.
+
+    Exact copies are merged by a hash aggregate over whole rows; the distinct rows are
+    counted per key, and only keys with two or more variants are compared column by column.
+    """
+    distinct = batch.select(*KEY_COLUMNS, *VALUE_COLUMNS).distinct()
+    multi = distinct.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
+    rows = distinct.join(multi, KEY_COLUMNS, "inner")
+    aggs = [F.first("variants").alias("variants")]
     aggs += [_differs(c).alias(f"differs_{c}") for c in VALUE_COLUMNS]
-    grouped = batch.groupBy(*KEY_COLUMNS).agg(*aggs).where(F.col("variants") >= 2)
+    grouped = rows.groupBy(*KEY_COLUMNS).agg(*aggs)
     names = F.array(
         *[F.when(F.col(f"differs_{c}"), F.lit(c)) for c in VALUE_COLUMNS]
     )
