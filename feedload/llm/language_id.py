@@ -93,13 +93,15 @@ class CharacterModels:
     def __init__(self, languages: list[str], keys: np.ndarray, counts: np.ndarray):
         """``keys`` are sorted and distinct; ``counts`` has a row for each and a column for each language."""
         self.languages = languages
+        self.orders: list[Order] = []
+        if not languages:
+            return
         tables = [(keys, counts.astype(np.float64))]
         for length in range(ORDER - 1, 0, -1):
             longer, n = tables[0]
             shorter, of = np.unique(longer & np.uint64((1 << 16 * length) - 1), return_inverse=True)
             tables.insert(0, (shorter, np.stack([np.bincount(of, n[:, k] > 0, len(shorter)) for k in range(n.shape[1])], 1)))
         self.floor = np.full((1, len(languages)), 1 / max(len(tables[0][0]) + 1, 2))
-        self.orders: list[Order] = []
         for length, (runs_, n) in enumerate(tables, 1):
             contexts, of = np.unique(runs_ >> _BITS, return_inverse=True)
             one, two = (n == 1).sum(0), (n == 2).sum(0)

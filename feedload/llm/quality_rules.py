@@ -77,6 +77,12 @@ def text_counts(texts: TextPiece) -> dict[str, np.ndarray]:
     }
 
 
+def _windows(edges: np.ndarray, n: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of ``n`` within each text begin and end among all ``count`` windows."""
+    begin = np.minimum(edges[:-1], count)
+    return begin, np.maximum(np.minimum(edges[1:] - n + 1, count), begin)
+
+
 def ngram_slots(texts: TextPiece):
     """For each kind of n-gram: the hashed slot of every one, and where each text's begin and end.
 
@@ -89,15 +95,14 @@ def ngram_slots(texts: TextPiece):
         total = np.full(count, n, np.uint64)
         for k in range(n):
             total = total * np.uint64(0xD6E8FEB86659FD93) + texts.word_hashes[k : k + count]
-        yield (total * np.uint64(0x9E3779B97F4A7C15)) >> shift, first[:-1], np.maximum(first[1:] - n + 1, first[:-1])
-    begin, end = texts.offsets[:-1], texts.offsets[1:]
+        yield (total * np.uint64(0x9E3779B97F4A7C15)) >> shift, *_windows(first, n, count)
     for n in BYTE_RUNS:
         count = max(len(texts.data) - n + 1, 0)
         total = np.full(count, n, np.uint32)
         for k in range(n):
             total = total * np.uint32(257) + texts.data[k : k + count]
         slots = (total * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)
-        yield slots, np.minimum(begin, count), np.maximum(np.minimum(end - n + 1, count), np.minimum(begin, count))
+        yield slots, *_windows(texts.offsets, n, count)
 
 
 class NgramRegression:
