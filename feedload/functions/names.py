@@ -13,6 +13,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's path as listings spell it, from the percent-encoded form that scans report."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def day_of_file_name(name: Column) -> Column:
     """Service day named by a daily file: its text before the first ``.`` as a date, else null."""
     return parse_date(F.substring_index(name, ".", 1))

@@ -7,16 +7,18 @@ daylight-saving change day keeps hour 02 in every session.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedload.schemas import WINDOW_LENGTH_HOURS, WINDOW_OFFSET_HOURS
 
 # A report time as the feed writes it: yyyy-MM-dd HH:mm:ss, two-digit fields.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A calendar date as file names carry it: yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _part(text: Column, pos: int, length: int) -> Column:
@@ -42,6 +44,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def clock_time(t: dt.datetime) -> Column:
+    """A Python time as a zone-free timestamp, whatever the session time zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def time_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a zone-free timestamp with whole seconds."""
     return ts.cast("timestamp_ntz").cast("string")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedload.functions.times import clock_time
 from feedload.schemas import AUDIT_METRICS, MAX_ATTEMPTS
 
 # A clock value in the audit table: yyyy-MM-dd HH:mm:ss with an optional fraction.
@@ -101,7 +102,7 @@ def load_metrics(
 ) -> DataFrame:
     """The four audit rows of each file's attempt: read count, start time, stored count, finish time."""
     stamps = outcomes.select(
-        F.lit(run_date).cast("timestamp_ntz").alias("run_date"),
+        clock_time(run_date).alias("run_date"),
         "file_name",
         F.col("rows_read").cast("string").alias("record_count"),
         F.lit(_clock_literal(started)).alias("started_writing_to_database"),

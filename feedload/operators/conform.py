@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedload.functions.names import day_of_file_name
 from feedload.functions.times import parse_report_time
-from feedload.schemas import FEED_COLUMNS, FEED_TYPES
+from feedload.schemas import FAULT_COLUMNS, FEED_COLUMNS, FEED_TYPES
 
 
 def with_types(rows: DataFrame) -> DataFrame:
@@ -23,13 +23,20 @@ def with_types(rows: DataFrame) -> DataFrame:
     return rows.select(*cols, *extra)
 
 
-def reject_reason() -> F.Column:
-    """Why a row cannot be stored: ``null_vehicle``, ``null_time``, ``bad_time``; null if it can."""
+def reject_reason(fault: F.Column | None = None, vehicle_text: F.Column | None = None) -> F.Column:
+    """Why a row cannot be stored: ``null_vehicle``, ``null_time``, ``bad_time`` or ``bad_value``; null if it can.
+
+    For rows read from text, ``fault`` names the first column whose cell did not fit its type, and
+    ``vehicle_text`` is what the vehicle's cell said.
+    """
     text = F.col("time_received")
+    misfit = F.lit(None).cast("string") if fault is None else fault
+    has_vehicle = F.lit(False) if vehicle_text is None else vehicle_text.isNotNull()
     return (
-        F.when(F.col("vehicle_id").isNull(), F.lit("null_vehicle"))
+        F.when(F.col("vehicle_id").isNull() & ~has_vehicle, F.lit("null_vehicle"))
         .when(text.isNull() | (text == ""), F.lit("null_time"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
+        .when(misfit.isNotNull(), F.lit("bad_value"))
     )
 
 
@@ -39,9 +46,11 @@ def conform_rows(rows: DataFrame) -> DataFrame:
     ``time_received`` keeps its text, so accepted rows can be labelled and keyed by the
     text exactly as the feed wrote it.  Text columns keep case, spaces and the text ``NULL``.
     """
+    from_text = "fault_column" in rows.columns
+    reason = reject_reason(*([F.col("fault_column"), F.col("vehicle_text")] if from_text else []))
     return with_types(rows).withColumn(
         "event_time", parse_report_time(F.col("time_received"))
-    ).withColumn("reject_reason", reject_reason())
+    ).withColumn("reject_reason", reason)
 
 
 def conform_schema(rows: DataFrame) -> DataFrame:
@@ -106,6 +115,7 @@ def refused_rows(conformed: DataFrame, invalid_names: list[str] | None = None) -
     else:
         bad_name = F.col("file_name").isin(invalid_names)
     reason = F.when(bad_name, F.lit("invalid_name")).otherwise(F.col("reject_reason"))
+    faults = [F.col(c) if c in conformed.columns else F.lit(None).cast("string").alias(c) for c in FAULT_COLUMNS]
     return conformed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "file_name", "reason", *FEED_COLUMNS
+        "file_name", "reason", *FEED_COLUMNS, *faults
     )

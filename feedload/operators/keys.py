@@ -7,7 +7,7 @@ needs its rows gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedload.functions.times import home_file, parse_report_time, report_date, report_hour
@@ -87,14 +87,11 @@ def cross_file_keys(batch: DataFrame) -> DataFrame:
 def dedupe_by_key(batch: DataFrame) -> DataFrame:
     """One row per key: the least by file name, then the non-key columns in table order, nulls first.
 
-    A ``min`` over a struct ranks rows field by field with nulls first, so the choice is
-    deterministic and independent of row order and partitioning.
+    Rows are ranked within their key after one shuffle; partial ranking before it passes on a single row
+    for each key and task, so a heavily repeated key is no burden.
     """
-    kept = F.min(F.struct(*[F.col(c) for c in KEEP_ORDER])).alias("kept")
-    return batch.groupBy(*KEY_COLUMNS).agg(kept).select(
-        F.col("kept.file_name").alias("file_name"),
-        *[F.col(c) if c in KEY_COLUMNS else F.col(f"kept.{c}").alias(c) for c in FEED_COLUMNS],
-    )
+    rank = F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.col(c).asc_nulls_first() for c in KEEP_ORDER]))
+    return batch.withColumn("_rank", rank).where(F.col("_rank") == 1).select("file_name", *FEED_COLUMNS)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:

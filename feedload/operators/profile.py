@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload.functions.text import normal_route
-from feedload.functions.times import parse_report_time, report_hour, service_day
+from feedload.functions.times import clock_time, parse_report_time, report_hour, service_day
 from feedload.schemas import FEED_COLUMNS, FEED_TYPES, WINDOW_OFFSET_HOURS
 
 
@@ -45,7 +45,7 @@ def feed_gaps(
     start = dt.datetime.combine(first_day, dt.time(offset_hours))
     end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(offset_hours))
     hours = spark.range(int((end - start).total_seconds() // 3600)).select(
-        (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("h")
+        (clock_time(start) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("h")
     )
     span = hours.select(
         F.col("h").cast("string").alias("report_hour"),

@@ -106,14 +106,18 @@ def load_files(
     valid = windows.valid_windows(wins)
     chosen = attempt(valid) if attempt is not None else valid
     chosen_names = session.small_table(chosen.select("file_name").distinct())
-    invalid_names = wins.where(~F.col("valid")).select("file_name")
+    # Files with an invalid name are refused by a load of everything; a narrowed load leaves them alone.
+    invalid_names = wins.where(F.lit(attempt is None) & ~F.col("valid")).select("file_name")
     to_read = session.small_table(listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi"))
     uris = [r["uri"] for r in to_read.select("uri").collect()]
     lines = read_lines(spark, uris) if uris else spark.createDataFrame([], LINES_SCHEMA)
     result = load_lines(
         spark, lines, to_read, chosen_names, targets, clock=clock, ops=ops, folder=folder, n_files=len(uris)
     )
-    return session.small_table(result)
+    outcome = session.small_table(result)
+    if own_folder:
+        session.remove_own_folder(spark, folder)
+    return outcome
 
 
 LINES_SCHEMA = "uri string, block_start bigint, line_id bigint, line string"
@@ -178,7 +182,8 @@ def load_lines(
     )
     deduped = keys.dedupe_by_key(batch)
     dates = batch_dates(batch)
-    stored = ops.read(spark, targets.store).where(F.col("report_date").isin(dates))
+    # A stored row without a date label may hold any key.
+    stored = ops.read(spark, targets.store).where(F.col("report_date").isin(dates) | F.col("report_date").isNull())
     fresh = session.stage_table(keys.new_rows(deduped, stored), folder, "new_rows")
     ops.append(fresh.select(*REPORT_COLUMNS), targets.store)
     inserted = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
@@ -291,7 +296,7 @@ def polling_passes(
         result = load_files(spark, landing_root, targets, landing=landing, attempt=pending, **kw).where("attempted")
         result = result.select("file_name", "rows_read", "rows_written")
         last = result if last is None else last.join(result, "file_name", "left_anti").unionByName(result)
-        last = session.stage_table(last, session.new_run_folder(spark, "passes"), "last")
+        last = session.small_table(last)
     att = audit.attempts(sinks.read_audit(spark, targets.audit))
     status = audit.file_status(_file_windows(spark, landing_root, landing), att, max_attempts=max_passes)
     return status.join(last, "file_name", "left").select(
@@ -317,7 +322,7 @@ def retry_pending_files(
     prior = audit.file_status(
         wins.withColumn("valid", F.lit(True)), prior_att, max_attempts=max_attempts
     ).select("file_name", F.col("status").alias("prior_status"))
-    prior = session.stage_table(prior, session.new_run_folder(spark, "retry"), "prior")
+    prior = session.small_table(prior)
     pending_names = prior.where(F.col("prior_status") == "pending").select("file_name")
 
     def pending(valid: DataFrame) -> DataFrame:

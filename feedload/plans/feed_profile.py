@@ -15,7 +15,7 @@ from feedload.functions.times import parse_report_time, service_day
 from feedload.operators import approx, conform, keys, profile
 from feedload.plans.feed_checks import INCOMING_CTE, DEDUPED_CTE, batch, conformed, incoming
 from feedload.plans.reconciliation import windows_of
-from feedload.schemas import FEED_COLUMNS
+from feedload.schemas import FEED_COLUMNS, WINDOW_OFFSET_HOURS
 from feedload.sources.tables import read_table
 
 # Service days the incoming files cover; the outage search spans their windows.
@@ -85,55 +85,56 @@ def sample_rows_per_file(spark: SparkSession, tables_dir: str, k: int = 50, seed
     return approx.sample_rows_per_file(incoming(spark, tables_dir), k, seed)
 
 
-def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float = 0.8) -> DataFrame:
+# An expected volume is stated for parts of a service day, each this many hours long.
+PART_HOURS = 4
+
+
+def _parts(rows: DataFrame, time: F.Column) -> DataFrame:
+    """Adds ``day``, the service day of a report, and ``part``, its part of that day from 0."""
+    hour = F.pmod(F.hour(time) - WINDOW_OFFSET_HOURS, F.lit(24))
+    return rows.withColumn("day", service_day(time)).withColumn("part", F.floor(hour / PART_HOURS).cast("int"))
+
+
+def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float = 0.8, min_part_ratio: float = 0.5) -> DataFrame:
     """Flag incoming files whose volume looks incomplete against the stored history.
 
-    The usual volume is learned from stored service days: their median report count,
-    and each hour of the service day's median share of it.  A file is flagged when its
-    data rows fall below ``min_ratio`` of the usual day, or when an hour that usually
-    carries reports is empty in the file's accepted rows.
+    The usual day is the median of the stored service days.  Days with less than half the reports of the
+    fullest one are left out: a load stopped part way there.  A file is suspect if it has fewer than
+    ``min_ratio`` of the usual day's rows, or in some four-hour part of the day fewer than
+    ``min_part_ratio`` of the least that any stored day had there.  Quiet parts, where that least is under a
+    fiftieth of the day, don't count.  ``low_parts`` lists the first hours of parts that fell short.  Without
+    any history nothing is expected and nothing suspect.
     """
     stored = read_table(spark, tables_dir, "stored_positions")
-    t = parse_report_time(F.col("time_received"))
-    per_hour = stored.select(service_day(t).alias("day"), F.hour(t).alias("hour")).groupBy("day", "hour").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_day = per_hour.groupBy("day").agg(F.sum("n").alias("day_rows"), F.count(F.lit(1)).alias("hours"))
-    full_days = per_day.where(F.col("hours") == 24)
-    usual = full_days.agg(F.percentile("day_rows", 0.5).alias("usual_rows"))
-    shares = (
-        per_hour.join(full_days, "day")
-        .groupBy("hour")
-        .agg(F.percentile(F.col("n") / F.col("day_rows"), 0.5).alias("usual_share"))
-    )
-    w = windows_of(spark, tables_dir).where("valid").select("file_name", "service_day")
+    per_part = _parts(stored, parse_report_time(F.col("time_received"))).groupBy("day", "part").agg(F.count("*").alias("n"))
+    per_day = per_part.groupBy("day").agg(F.sum("n").alias("day_rows"))
+    fullest = per_day.agg(F.max("day_rows")).first()[0] or 0
+    full = per_day.where(F.col("day_rows") >= fullest / 2)
+    usual_day = full.agg(F.percentile("day_rows", 0.5)).first()[0] or 0.0
+    least = per_part.join(full, "day").groupBy("part").agg(F.min("n").alias("least"))
+
+    files = windows_of(spark, tables_dir).where("valid").select("file_name", "service_day")
     rows = conformed(spark, tables_dir)
-    read = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_read"))
-    acc = conform.accepted_rows(rows)
-    seen_hours = (
-        acc.join(F.broadcast(w), "file_name")
-        .where(service_day(F.col("event_time")) == F.col("service_day"))
-        .groupBy("file_name")
-        .agg(F.count_distinct(F.hour("event_time")).alias("hours_seen"))
-    )
-    usual_hours = shares.where(F.col("usual_share") > 0).agg(F.count(F.lit(1)).alias("usual_hours"))
-    result = (
-        w.join(read, "file_name", "left")
-        .join(seen_hours, "file_name", "left")
-        .join(F.broadcast(usual), how="left")
-        .join(F.broadcast(usual_hours), how="left")
-    )
+    read = rows.groupBy("file_name").agg(F.count("*").alias("rows_read"))
+    seen = _parts(conform.accepted_rows(rows), F.col("event_time")).groupBy("file_name", F.col("day").alias("service_day"), "part").agg(F.count("*").alias("n"))
+    # At most one row for each part of a day.
+    parts = [(r["part"], r["least"]) for r in least.where(F.col("least") >= usual_day / 50).collect()]
+    part_rows = spark.createDataFrame(parts, "part int, least long")
+    counted = files.select("file_name", "service_day", F.explode(F.array(*[F.lit(p) for p, _ in parts]).cast("array<int>")).alias("part"))
+    short = counted.join(part_rows, "part").join(seen, ["file_name", "service_day", "part"], "left").where(F.coalesce("n", F.lit(0)) < F.col("least") * min_part_ratio)
+    low = F.array_sort(F.collect_list(F.pmod(F.col("part") * PART_HOURS + WINDOW_OFFSET_HOURS, F.lit(24))))
+    result = files.join(read, "file_name", "left").join(short.groupBy("file_name").agg(low.alias("low_parts")), "file_name", "left")
+    low_parts = F.coalesce("low_parts", F.array().cast("array<int>"))
     rows_read = F.coalesce("rows_read", F.lit(0)).cast("bigint")
-    ratio = rows_read / F.col("usual_rows")
-    hours_seen = F.coalesce("hours_seen", F.lit(0)).cast("bigint")
+    ratio = rows_read / F.lit(usual_day) if usual_day else F.lit(1.0)
     return result.select(
         "file_name",
         "service_day",
         rows_read.alias("rows_read"),
-        F.round("usual_rows").cast("bigint").alias("expected_rows"),
+        F.lit(round(usual_day)).cast("bigint").alias("expected_rows"),
         F.round(ratio, 4).alias("volume_ratio"),
-        hours_seen.alias("hours_seen"),
-        ((ratio < min_ratio) | (hours_seen < F.col("usual_hours"))).alias("suspect"),
+        low_parts.alias("low_parts"),
+        ((ratio < min_ratio) | (F.size(low_parts) > 0)).alias("suspect"),
     )
 
 

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.times import clock_time
 from feedload import session
 from feedload.operators import conform, keys
 from feedload.plans import audit_history
@@ -28,7 +29,7 @@ def reject_report(spark: SparkSession, tables_dir: str, reject_path: str | None
     valid = set(conform.valid_file_names(names))
     invalid = [r[0] for r in names.collect() if r[0] not in valid]
     sinks.append_rejects(conform.refused_rows(rows, invalid), path, run_date)
-    return sinks.read_rejects(spark, path).where(F.col("run_date") == F.lit(run_date).cast("timestamp_ntz")).select(
+    return sinks.read_rejects(spark, path).where(F.col("run_date") == clock_time(run_date)).select(
         "file_name", "reason", *FEED_COLUMNS
     )
 

@@ -82,3 +82,6 @@ LANDING_DIR = "incoming"
 
 # Attempts after which an unreconciled file is given up.
 MAX_ATTEMPTS = 5
+
+# What is wrong with a refused line, as text: the column at fault, its cell, and the whole line.
+FAULT_COLUMNS = ["fault_column", "fault_cell", "line"]

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload import session
+from feedload.functions.times import clock_time
 from feedload.operators.audit import number_audit_rows
-from feedload.schemas import AUDIT_SCHEMA, FEED_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from feedload.schemas import AUDIT_SCHEMA, FAULT_COLUMNS, FEED_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 
 REJECT_SCHEMA = T.StructType(
     [T.StructField("run_date", T.TimestampNTZType()), T.StructField("file_name", T.StringType()),
      T.StructField("reason", T.StringType())]
     + [T.StructField(c, REPORT_SCHEMA[c].dataType) for c in FEED_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in FAULT_COLUMNS]
 )
 
 
@@ -73,17 +75,18 @@ def append_audit(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 def append_rejects(rejects: DataFrame, path: str, run_date: dt.datetime) -> None:
     """Append refused rows with their reason and the run that refused them."""
     rejects.select(
-        F.lit(run_date).cast("timestamp_ntz").alias("run_date"), "file_name", "reason", *FEED_COLUMNS
+        clock_time(run_date).alias("run_date"), "file_name", "reason", *FEED_COLUMNS, *FAULT_COLUMNS
     ).write.mode("append").parquet(path)
 
 
 def replace_epoch_rejects(rejects: DataFrame, path: str, run_date: dt.datetime, epoch: int) -> None:
     """Write one micro-batch's refused rows as its own partition, replacing an earlier try of it."""
     rejects.select(
-        F.lit(run_date).cast("timestamp_ntz").alias("run_date"),
+        clock_time(run_date).alias("run_date"),
         "file_name",
         "reason",
         *FEED_COLUMNS,
+        *FAULT_COLUMNS,
         F.lit(epoch).cast("bigint").alias("epoch"),
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.functions.names import base_name
+from feedload.functions.names import base_name, plain_path
 from feedload.schemas import FEED_COLUMNS, FEED_TYPES, LANDING_DIR
 
 BOM = "\ufeff"
@@ -70,7 +70,7 @@ def discover_files(spark: SparkSession, root: str, landing: str = LANDING_DIR, p
 def read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Every line of the given files with its file, the start of its split and a scan-order id."""
     return spark.read.text(uris).select(
-        F.col("_metadata.file_path").alias("uri"),
+        plain_path(F.col("_metadata.file_path")).alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
@@ -83,7 +83,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     Only a partial aggregate per split is shuffled, one row per file.
     """
     first = lines.where(F.col("block_start") == 0).groupBy("uri").agg(
-        F.min_by("line", "line_id").alias("header")
+        F.min_by("line", "line_id").alias("header"), F.min("line_id").alias("header_id")
     )
     return describe_headers(first)
 
@@ -100,6 +100,8 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     return headers.select(
         "uri",
         "header",
+        "header_id",
+        F.get(F.array_except(names, known), F.lit(0)).alias("unknown_column"),
         F.col("header").startswith(BOM).alias("has_bom"),
         names.alias("names"),
         (F.size(F.array_except(names, known)) == 0).alias("header_ok"),
@@ -110,22 +112,40 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFrame:
     """Data lines of each file as report columns, matched by its header's names.
 
-    A line equal to its file's header in the file's first split is the header, not data.
-    Empty cells become null; other text, such as ``NULL`` or surrounding spaces, is kept.
-    Rows of a file whose header names an unknown column carry ``header_ok`` false and
-    null values.
+    Only a file's first line is its header; later lines equal to it are data.  Empty cells
+    become null; other text, such as ``NULL`` or surrounding spaces, is kept.  ``fault_column``
+    and ``fault_cell`` give the first cell that does not fit its column's type, or the column
+    that the report table lacks (``header_ok`` is then false); ``line`` is the text of such rows.
+    ``vehicle_text`` is the vehicle's cell as it stands.
     """
     side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
-    joined = lines.join(side, "uri", "inner").where(
-        ~((F.col("block_start") == 0) & (F.col("line") == F.col("header")))
-    )
+    joined = lines.join(side, "uri", "inner").where(F.col("line_id") != F.col("header_id"))
     cells = F.split(F.col("line"), "\t", -1)
+    fault = lambda name, cell: F.struct(name.alias("column"), cell.alias("cell"))
+    unknown = F.get(cells, (F.array_position("names", F.col("unknown_column")) - 1).cast("int"))
+    faults = [F.when(~F.col("header_ok"), fault(F.col("unknown_column"), unknown))]
     cols = []
     for c in FEED_COLUMNS:
         raw = F.get(cells, F.col(f"pos_{c}"))
-        text = F.when(F.col("header_ok") & (raw != ""), raw)
-        cols.append(text.try_cast(FEED_TYPES[c]).alias(c) if not isinstance(FEED_TYPES[c], T.StringType) else text.alias(c))
-    return joined.select(base_name(F.col("uri")).alias("file_name"), "uri", "header_ok", *cols)
+        text = F.when(raw != "", raw)
+        if isinstance(FEED_TYPES[c], T.StringType):
+            cols.append(text.alias(c))
+        else:
+            value = text.try_cast(FEED_TYPES[c])
+            cols.append(value.alias(c))
+            faults.append(F.when(text.isNotNull() & value.isNull(), fault(F.lit(c), text)))
+    vehicle = F.nullif(F.get(cells, F.col("pos_vehicle_id")), F.lit(""))
+    parsed = joined.select(base_name(F.col("uri")).alias("file_name"), "uri", "header_ok", *cols, F.coalesce(*faults).alias("fault"), vehicle.alias("vehicle_text"), "line")
+    return parsed.select(
+        "file_name",
+        "uri",
+        "header_ok",
+        *FEED_COLUMNS,
+        F.col("fault.column").alias("fault_column"),
+        F.col("fault.cell").alias("fault_cell"),
+        "vehicle_text",
+        F.when(F.col("fault").isNotNull(), F.col("line")).alias("line"),
+    )
 
 
 def read_feed(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +159,7 @@ def read_feed(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFra
         empty_lines = spark.createDataFrame(
             [], "uri string, block_start bigint, line_id bigint, line string"
         )
-        headers = describe_headers(spark.createDataFrame([], "uri string, header string"))
+        headers = describe_headers(spark.createDataFrame([], "uri string, header string, header_id bigint"))
         return parse_lines(empty_lines, headers, 0), headers
     lines = read_lines(spark, uris)
     headers = read_headers(lines)
@@ -153,9 +173,7 @@ def header_cells(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFram
     right after, in the same stage.
     """
     side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
-    joined = lines.join(side, "uri", "inner").where(
-        ~((F.col("block_start") == 0) & (F.col("line") == F.col("header")))
-    )
+    joined = lines.join(side, "uri", "inner").where(F.col("line_id") != F.col("header_id"))
     cells = joined.select(
         "uri", "names", F.posexplode(F.split(F.col("line"), "\t", -1)).alias("idx", "cell")
     )
@@ -187,7 +205,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     before = Window.partitionBy("uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("uri", "block_start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("uri", "block_start").orderBy("line_id")
-    return lines.join(F.broadcast(offsets), ["uri", "block_start"]).select(
+    return lines.join(offsets, ["uri", "block_start"]).select(
         base_name(F.col("uri")).alias("file_name"),
         (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
         "line",

@@ -3,9 +3,9 @@ from feedload.sources.jdbc import hourly_count_query, literal, quote
 
 
 def test_hourly_count_query_quotes_names_and_bounds():
-    sql = hourly_count_query("mta_reports", "2025-06-05 04:00:00", "2025-06-06 04:00:00")
+    sql = hourly_count_query("reports", "2025-06-05 04:00:00", "2025-06-06 04:00:00")
     assert sql == (
-        'SELECT "report_hour" AS report_hour, COUNT(*) AS reports FROM mta_reports '
+        'SELECT "report_hour" AS report_hour, COUNT(*) AS reports FROM reports '
         "WHERE \"report_hour\" >= '2025-06-05 04:00:00' AND \"report_hour\" < '2025-06-06 04:00:00' "
         'GROUP BY "report_hour"'
     )
@@ -17,5 +17,5 @@ def test_literals_and_identifiers_are_escaped():
 
 
 def test_jdbc_store_offers_every_operation():
-    ops = jdbc_store("jdbc:postgresql://db.example/feeds", "mta_reports", "file_processing_metrics", {"user": "u"})
+    ops = jdbc_store("jdbc:postgresql://db.example/feeds", "reports", "file_processing_metrics", {"user": "u"})
     assert all(callable(f) for f in (ops.read, ops.append, ops.window_counts, ops.append_audit))
