@@ -29,4 +29,5 @@ def test_window_counts_prune_dates_and_columns(spark):
 
 def test_dedupe_combines_map_side(spark):
     plan = _plan(feed_checks.dedupe_by_key(spark, tables_dir("sf0.01")))
-    assert plan.count("Aggregate (") >= 2
+    # Ranks are limited once before the shuffle and once after it.
+    assert plan.count("WindowGroupLimit (") >= 2 and plan.count("Exchange (") == 1
