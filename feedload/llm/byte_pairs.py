@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from unicodedata import category
 
 import numpy as np
@@ -28,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENS = StructType([StructField("token_ids", ArrayType(IntegerType()))])
 
 # Pieces whose tokens a task remembers; beyond that it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 # Leaves of all trees that are merged side by side.
 LEAVES_AT_ONCE = 1 << 17
 DECODED_TOKENS_AT_ONCE = 1 << 20
@@ -48,25 +50,35 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        pairs = {}
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pairs[left << 32 | right] = rank
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         by_id = dict(sorted((rank, token) for token, rank in ranks.items()))
         sizes = np.zeros(max(by_id) + 2, np.int64)
         sizes[np.array(list(by_id)) + 1] = [len(t) for t in by_id.values()]
         self.byte_starts, self.bytes = np.cumsum(sizes), np.frombuffer(b"".join(by_id.values()), np.uint8)
 
+    @cached_property
+    def _mergeable(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that make up a token, in order, and the ranks of those; decoding needs none."""
+        keys, ranks = array("q"), array("q")
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    keys.append(left << 32 | right)
+                    ranks.append(rank)
+        order = np.argsort(np.array(keys))
+        return np.array(keys)[order], np.array(ranks)[order]
+
+    @cached_property
+    def single(self) -> np.ndarray:
+        """The token of each single byte."""
+        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+
     def _leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray, size: int) -> np.ndarray:
         """What the tree holds for a pair: its rank, then its position; nothing if the pair doesn't merge."""
         key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.pair_ranks[at] * size + position, _NONE)
+        pairs, ranks = self._mergeable
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        return np.where(pairs[at] == key, ranks[at] * size + position, _NONE)
 
     def _merge(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge each row of ``tokens`` in place as far as ranks allow; -1 marks what a merge took up."""
