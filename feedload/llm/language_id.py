@@ -200,7 +200,10 @@ def fit_language_identifier(training: DataFrame, min_share: float = MIN_SHARE, c
     models = CharacterModels(languages, keys, n)
 
     slope, intercept = 1.0, 0.0
-    sample = training.where("held").select("text", "lang").orderBy(F.xxhash64("text", F.lit(1))).limit(calibration_rows)
+    # Only hashes are sorted; of equal texts one is taken.
+    hashed = training.where("held").select("text", "lang", F.xxhash64("text", F.lit(1)).alias("hash"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(calibration_rows)
+    sample = hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min(F.struct("lang", "text")).alias("one")).select("one.text", "one.lang")
     if len(languages) > 1:
         seen = others.sum(1) > 0
         blind = training.sparkSession.sparkContext.broadcast(CharacterModels(languages, keys[seen], others[seen]))
