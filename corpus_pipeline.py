@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedload.llm import byte_pairs, near_duplicates, personal_data, quality_classifier, source_mixing
 from feedload.llm.staging import staged
 
+# Of documents that have this percentage of their shingles in common, one is kept.
+SIMILARITY = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, takes for good."""
@@ -22,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SIMILARITY)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ document at most, never all pairs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +24,10 @@ from feedload.llm.staging import staged
 from feedload.llm.text_arrays import TextPiece, add_columns, keyed, mix, pieces
 
 SHINGLE_WORDS = 5
-# Sets are linked from this percentage of common shingles on.
+# Sets are linked from this percentage of common shingles on, unless another is given.
 SIMILARITY = 85
-# With 20 bands of 5 values a pair at that similarity shares no band once in 120,000 times.
-BANDS, BAND_VALUES = 20, 5
+# There are enough bands of this many values that a pair just similar enough shares none once in 120,000 times.
+BAND_VALUES, MISSED = 5, 1 / 120_000
 # A block of a cluster holds about this many shingles; each document counts as some more.
 BLOCK_SHINGLES, DOCUMENT_WEIGHT = 400_000, 250
 # Shingles in more documents than this are compared by matrix product, others pair by pair.
@@ -35,6 +37,13 @@ SETS = StructType([StructField(c, LongType()) for c in ("n_shingles", "set_a", "
 _HASH = np.uint64((1 << 52) - 1)
 
 
+def band_count(similarity: int) -> int:
+    """Bands that a signature needs for pairs with this percentage of common shingles: 20 for 85, 30 for 80."""
+    if not 50 <= similarity < 100:
+        raise ValueError(f"similarity must be a percentage from 50 to 99, not {similarity}")
+    return math.ceil(math.log(MISSED) / math.log1p(-((similarity / 100) ** BAND_VALUES)))
+
+
 def shingle_sets(texts: TextPiece) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts as 52-bit hashes, and the number of the text of each, in order.
 
@@ -83,7 +92,7 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, sets: int, size: int)
     return signature.reshape(sets, size)
 
 
-def _describe(_: pa.RecordBatch, texts: TextPiece):
+def _describe(texts: TextPiece, band_total: int):
     elements, owner = shingle_sets(texts)
     counts = np.bincount(owner, minlength=len(texts))
     ends = np.cumsum(counts)
@@ -91,11 +100,11 @@ def _describe(_: pa.RecordBatch, texts: TextPiece):
     for salt in (1, 2):
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements * np.uint64(2) + np.uint64(salt)))])
         sums.append((total[ends] - total[ends - counts]).view(np.int64))
-    values = super_minhash(elements, owner, len(texts), BANDS * BAND_VALUES).reshape(len(texts), BANDS, BAND_VALUES)
-    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
+    values = super_minhash(elements, owner, len(texts), band_total * BAND_VALUES).reshape(len(texts), band_total, BAND_VALUES)
+    bands = np.broadcast_to(np.arange(band_total, dtype=np.uint64), (len(texts), band_total))
     for k in range(BAND_VALUES):
         bands = mix(bands + values[:, :, k])
-    starts = np.concatenate([[0], np.cumsum(np.where(counts > 0, BANDS, 0))])
+    starts = np.concatenate([[0], np.cumsum(np.where(counts > 0, band_total, 0))])
     return counts, *sums, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), bands[counts > 0].ravel().view(np.int64))
 
 
@@ -112,8 +121,8 @@ def join_links(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
             parent = parent[parent]
 
 
-def similar_groups(elements: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
-    """Join the sets that share ``SIMILARITY`` percent of their union: for each set, the first of its group."""
+def similar_groups(elements: np.ndarray, owner: np.ndarray, count: int, similarity: int) -> np.ndarray:
+    """Join the sets that share ``similarity`` percent of their union: for each set, the first of its group."""
     sizes = np.bincount(owner, minlength=count)
     order = np.argsort(elements, kind="stable")
     elements, owner = elements[order], owner[order]
@@ -133,11 +142,11 @@ def similar_groups(elements: np.ndarray, owner: np.ndarray, count: int) -> np.nd
         common += np.triu(held @ held.T, 1)
     a, b = np.nonzero(common)
     shared = common[a, b].astype(np.int64)
-    linked = 100 * shared >= SIMILARITY * (sizes[a] + sizes[b] - shared)
+    linked = 100 * shared >= similarity * (sizes[a] + sizes[b] - shared)
     return join_links(a[linked], b[linked], count)
 
 
-def _link_cluster(table: pa.Table) -> pa.Table:
+def _link_cluster(table: pa.Table, similarity: int) -> pa.Table:
     """Links within one block or pair of blocks: each document to the smallest of its group."""
     table = table.sort_by("rep")
     # The texts are cut into pieces of bounded size; their shingles are then numbered as one list.
@@ -148,20 +157,21 @@ def _link_cluster(table: pa.Table) -> pa.Table:
             elements.append(own)
             owner.append(text + done)
             done += len(rows)
-    first = similar_groups(np.concatenate(elements), np.concatenate(owner), done)
+    first = similar_groups(np.concatenate(elements), np.concatenate(owner), done, similarity)
     reps = table.column("rep").to_numpy()
     moved = first != np.arange(done)
     return pa.table({"a": pa.array(reps[moved], pa.int64()), "b": pa.array(reps[first[moved]], pa.int64())})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Group the documents: doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept.
 
-    ``kept`` marks the document that stands for its group.  Letters A to Z count as lower case.  A null text
+    Documents are linked if they have ``similarity`` percent of their shingles in common.  ``kept`` marks the document that stands for its group.  Letters A to Z count as lower case.  A null text
     or one without words has no shingles and is linked with nothing.  One row for each row of ``docs``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = staged(add_columns(docs, SETS, _describe, carry=["doc_id"], lower=True), "shingle-sets")
+    bands = band_count(similarity)
+    sets = staged(add_columns(docs, SETS, lambda _, texts: _describe(texts, bands), carry=["doc_id"], lower=True), "shingle-sets")
     key = ["n_shingles", "set_a", "set_b"]
     reps = staged(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "distinct-sets")
 
@@ -182,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         texts.join(dealt, texts["doc_id"] == dealt["rep"])
         .select("rep", "cluster", "block", "other", "text")
         .groupBy("cluster", "block", "other")
-        .applyInArrow(_link_cluster, "a long, b long")
+        .applyInArrow(lambda table: _link_cluster(table, similarity), "a long, b long")
     )
     groups = connected_components(links)
     found = reps.join(groups.withColumnRenamed("a", "rep"), "rep", "left").select(*key, F.coalesce("b", "rep").alias("component_id"))
@@ -194,9 +204,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group, with all its columns; rows that share a ``doc_id`` count as one."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id").distinct()
     with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return with_id.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
 

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from tests.llm.rows import documents
 
 
 def test_stages_run_in_order_and_keep_the_columns(spark, data_root):
@@ -16,3 +17,9 @@ def test_stages_run_in_order_and_keep_the_columns(spark, data_root):
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0
     assert corpus_pipeline.run(spark, folder).columns == ["doc_id", "source", "token_ids"]
+
+
+def test_documents_with_four_fifths_in_common_are_dropped(spark):
+    words = [f"w{k}" for k in range(120)]
+    docs = documents(spark, [" ".join(words), " ".join("new" if k in (30, 80) else w for k, w in enumerate(words))])
+    assert [r["doc_id"] for r in corpus_pipeline.keep_distinct(spark, docs.where("doc_id IS NOT NULL"), "").collect()] == [0]

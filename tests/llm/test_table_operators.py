@@ -61,6 +61,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, blo
     assert Counter(r["doc_id"] for r in left.where("doc_id IS NOT NULL").collect()) == Counter(set(expected.values()))
 
 
+def test_the_similarity_decides_what_is_linked(spark):
+    words = [f"w{k}" for k in range(120)]
+    # Two changed words alter 10 of 116 shingles: 106 of 126 are in common, 84 %.
+    docs = documents(spark, [" ".join(words), " ".join("new" if k in (30, 80) else w for k, w in enumerate(words))]).where("doc_id IS NOT NULL")
+    assert near_duplicates.drop_near_duplicates(docs, 80).count() == 1
+    assert near_duplicates.drop_near_duplicates(docs, 85).count() == 2
+
+
+@pytest.mark.parametrize("similarity", [50, 80, 85, 99])
+def test_similar_pairs_hardly_ever_miss_every_band(similarity):
+    missed = (1 - (similarity / 100) ** near_duplicates.BAND_VALUES) ** near_duplicates.band_count(similarity)
+    assert missed <= 1 / 120_000
+
+
 def test_no_documents_no_groups(spark):
     assert near_duplicates.near_duplicate_groups(no_documents(spark)).count() == 0
 
