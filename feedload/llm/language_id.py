@@ -1,6 +1,7 @@
 """Language identification by character language models, one per language.
 
-Runs of four characters are counted over all training texts.  From them an interpolated Kneser-Ney
+Runs of four characters are counted over all training texts, and every run is kept: rare ones set the
+discount, and their number grows far more slowly than the corpus.  From them an interpolated Kneser-Ney
 model of each language gives every character a probability after the three before it: lower orders
 count in how many different contexts a run occurs, not how often.  Runs are packed into 64-bit keys
 and looked up in sorted arrays.  The language whose model needs the fewest bits per character wins;
@@ -23,9 +24,6 @@ from feedload.llm.text_arrays import TextPiece, add_columns, pieces
 
 ORDER = 4
 UNKNOWN = "und"
-# A run of characters is kept if it makes up this share of its language's runs, which bounds a
-# language's model to two million runs, however large the corpus.
-MIN_SHARE = 5e-7
 # Training texts that the chance of being right is calibrated on, at most.  They are a tenth of the
 # texts, chosen by a hash, and are scored by models that haven't counted them.
 CALIBRATION_ROWS = 4000
@@ -179,7 +177,7 @@ def count_runs(training: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "held", "run").agg(F.sum("n").alias("n"))
 
 
-def fit_language_identifier(training: DataFrame, min_share: float = MIN_SHARE, calibration_rows: int = CALIBRATION_ROWS) -> LanguageIdentifier:
+def fit_language_identifier(training: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> LanguageIdentifier:
     """Learn the values of ``lang`` from ``text``; rows with a null in either are left out."""
     training = (
         training.select("text", F.col("lang").cast("string").alias("lang"))
@@ -187,9 +185,8 @@ def fit_language_identifier(training: DataFrame, min_share: float = MIN_SHARE, c
         .withColumn("held", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
     )
     counted = count_runs(training)
-    by_run = counted.groupBy("lang", "run").agg(F.sum("n").alias("n"), F.sum(F.when(~F.col("held"), F.col("n"))).alias("others"))
-    total = by_run.groupBy("lang").agg(F.sum("n").alias("total"))
-    table = by_run.join(F.broadcast(total), "lang").where(F.col("n") >= F.col("total") * min_share).select("lang", "run", "n", F.coalesce("others", F.lit(0)).alias("others")).toArrow()
+    others = F.coalesce(F.sum(F.when(~F.col("held"), F.col("n"))), F.lit(0))
+    table = counted.groupBy("lang", "run").agg(F.sum("n").alias("n"), others.alias("others")).toArrow()
 
     names = np.array(table.column("lang").to_pylist(), str)
     languages = sorted(set(names.tolist()))

@@ -63,6 +63,16 @@ def test_probabilities_of_a_model_sum_to_one():
         assert abs(seen + unseen - 1) < 1e-9
 
 
+def test_rare_runs_count_however_large_the_corpus(spark):
+    texts = ["river bank " * 20_000] * 12 + ["quartz vow"]
+    found = language_id.fit_language_identifier(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    keys, counts = np.unique(language_id.runs(texts)[0], return_counts=True)
+    assert counts.sum() > 2_000_000 and counts.min() == 1
+    expected = language_id.CharacterModels(["en"], keys, counts[:, None])
+    assert np.array_equal(found.models.orders[-1].runs, keys)
+    assert np.allclose(found.models.log_probabilities(keys), expected.log_probabilities(keys))
+
+
 def test_texts_without_letters_have_no_language(spark, identifier):
     rows = language_id.identify_languages(odd_documents(spark), identifier).select("text", "lang_pred", "score", "accepted").collect()
     for text, language, score, accepted in rows:
