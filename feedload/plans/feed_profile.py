@@ -98,8 +98,8 @@ def _parts(rows: DataFrame, time: F.Column) -> DataFrame:
 def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float = 0.8, min_part_ratio: float = 0.5) -> DataFrame:
     """Flag incoming files whose volume looks incomplete against the stored history.
 
-    The usual day is the median of the stored service days.  Days with less than half the reports of the
-    fullest one are left out: a load stopped part way there.  A file is suspect if it has fewer than
+    The usual day is the median of the stored service days.  Days with less than half the reports of a
+    typical day are left out: a load stopped part way there.  A file is suspect if it has fewer than
     ``min_ratio`` of the usual day's rows, or in some four-hour part of the day fewer than
     ``min_part_ratio`` of the least that any stored day had there.  Quiet parts, where that least is under a
     fiftieth of the day, don't count.  ``low_parts`` lists the first hours of parts that fell short.  Without
@@ -108,8 +108,9 @@ def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float
     stored = read_table(spark, tables_dir, "stored_positions")
     per_part = _parts(stored, parse_report_time(F.col("time_received"))).groupBy("day", "part").agg(F.count("*").alias("n"))
     per_day = per_part.groupBy("day").agg(F.sum("n").alias("day_rows"))
-    fullest = per_day.agg(F.max("day_rows")).first()[0] or 0
-    full = per_day.where(F.col("day_rows") >= fullest / 2)
+    # A day counts by the binary digits of its size: neither one huge day nor some with stray reports move this median.
+    typical = per_day.agg(F.percentile("day_rows", 0.5, F.length(F.bin("day_rows")))).first()[0] or 0.0
+    full = per_day.where(F.col("day_rows") >= typical / 2)
     usual_day = full.agg(F.percentile("day_rows", 0.5)).first()[0] or 0.0
     least = per_part.join(full, "day").groupBy("part").agg(F.min("n").alias("least"))
 

@@ -133,3 +133,28 @@ def test_every_file_gets_a_volume_verdict(spark, data_root, scale):
     suspect = {r["file_name"] for r in rows if r["suspect"]}
     assert "2025-07-02.txt" in suspect  # a header-only file
     assert len(suspect) < len(rows) / 3
+
+
+def volume_verdicts(spark, folder, stored, incoming):
+    """The verdicts on files of made-up reports; both arguments map a service day to its rows by hour of the clock."""
+
+    def reports(days):
+        return [(day, f"{day} {hour:02}:{n // 60 % 60:02}:{n % 60:02}", n) for day, hours in days.items() for hour, rows in hours.items() for n in range(rows)]
+
+    root = "incoming"
+    spark.createDataFrame([(t, n) for _, t, n in reports(stored)], "time_received string, vehicle_id long").write.parquet(f"{folder}/stored_positions.parquet")
+    rows = [tuple((report(t, n) | {"file_path": f"{root}/{day}.txt"})[c] for c in ["file_path", *HEADER]) for day, t, n in reports(incoming)]
+    types = {"latitude": "double", "longitude": "double", "distance_along_trip": "double", "vehicle_id": "long"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ["file_path", *HEADER])
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/bus_positions.parquet")
+    files = [(f"{root}/{day}.txt", "\t".join(HEADER), dt.datetime(2025, 7, 1)) for day in incoming]
+    spark.createDataFrame(files, "file_path string, header string, arrived_at timestamp").write.parquet(f"{folder}/feed_files.parquet")
+    return {r["file_name"][:10]: r for r in feed_profile.expected_file_volume(spark, folder).collect()}
+
+
+def test_one_huge_day_is_not_the_usual_one(spark, scratch):
+    usual = {hour: 40 for hour in range(8, 18)}
+    stored = {f"2025-06-{day:02}": usual for day in range(1, 8)} | {"2025-06-08": {hour: 400 for hour in range(8, 18)}}
+    stored |= {f"2025-06-{day}": {12: 2} for day in range(10, 20)}  # stray reports
+    found = volume_verdicts(spark, scratch, stored, {"2025-06-21": usual, "2025-06-22": {hour: 20 for hour in usual}})
+    assert {day: (r["expected_rows"], r["suspect"]) for day, r in found.items()} == {"2025-06-21": (400, False), "2025-06-22": (400, True)}
