@@ -85,47 +85,45 @@ def sample_rows_per_file(spark: SparkSession, tables_dir: str, k: int = 50, seed
     return approx.sample_rows_per_file(incoming(spark, tables_dir), k, seed)
 
 
-# An expected volume is stated for parts of a service day, each this many hours long.
-PART_HOURS = 4
+def _hours(rows: DataFrame, time: F.Column) -> DataFrame:
+    """Adds ``day``, the service day of a report, and ``hour``, its hour of the clock."""
+    return rows.withColumn("day", service_day(time)).withColumn("hour", F.hour(time))
 
 
-def _parts(rows: DataFrame, time: F.Column) -> DataFrame:
-    """Adds ``day``, the service day of a report, and ``part``, its part of that day from 0."""
-    hour = F.pmod(F.hour(time) - WINDOW_OFFSET_HOURS, F.lit(24))
-    return rows.withColumn("day", service_day(time)).withColumn("part", F.floor(hour / PART_HOURS).cast("int"))
-
-
-def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float = 0.8, min_part_ratio: float = 0.5) -> DataFrame:
+def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float = 0.8, min_hour_ratio: float = 0.25) -> DataFrame:
     """Flag incoming files whose volume looks incomplete against the stored history.
 
     The usual day is the median of the stored service days.  Days with less than half the reports of a
     typical day are left out: a load stopped part way there.  A file is suspect if it has fewer than
-    ``min_ratio`` of the usual day's rows, or in some four-hour part of the day fewer than
-    ``min_part_ratio`` of the least that any stored day had there.  Quiet parts, where that least is under a
-    fiftieth of the day, don't count.  ``low_parts`` lists the first hours of parts that fell short.  Without
-    any history nothing is expected and nothing suspect.
+    ``min_ratio`` of the usual day's rows, or if some hour fell short.  An hour falls short with fewer than
+    ``min_hour_ratio`` of its usual rows, if that is also further below them than the hour varies: four times
+    the distance from the median to the lower quartile of the stored days, and three times the square root
+    of the usual rows, which chance alone explains.  ``low_hours`` lists those hours in the order of the service day.
+    Without any history nothing is expected and nothing suspect.
     """
     stored = read_table(spark, tables_dir, "stored_positions")
-    per_part = _parts(stored, parse_report_time(F.col("time_received"))).groupBy("day", "part").agg(F.count("*").alias("n"))
-    per_day = per_part.groupBy("day").agg(F.sum("n").alias("day_rows"))
+    per_hour = _hours(stored, parse_report_time(F.col("time_received"))).where("day IS NOT NULL").groupBy("day", "hour").agg(F.count("*").alias("n"))
+    per_day = per_hour.groupBy("day").agg(F.sum("n").alias("day_rows"))
     # A day counts by the binary digits of its size: neither one huge day nor some with stray reports move this median.
     typical = per_day.agg(F.percentile("day_rows", 0.5, F.length(F.bin("day_rows")))).first()[0] or 0.0
     full = per_day.where(F.col("day_rows") >= typical / 2)
     usual_day = full.agg(F.percentile("day_rows", 0.5)).first()[0] or 0.0
-    least = per_part.join(full, "day").groupBy("part").agg(F.min("n").alias("least"))
+    every_hour = full.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    spread = every_hour.join(per_hour, ["day", "hour"], "left").groupBy("hour").agg(F.percentile(F.coalesce("n", F.lit(0)), F.array(F.lit(0.25), F.lit(0.5))).alias("q"))
+    # At most one row for each hour of the clock.
+    least = [(r["hour"], min(min_hour_ratio * usual, usual - 4 * (usual - quartile), usual - 3 * usual**0.5)) for r in spread.collect() for quartile, usual in [r["q"]]]
+    least = [(hour, rows) for hour, rows in least if rows > 0]
 
     files = windows_of(spark, tables_dir).where("valid").select("file_name", "service_day")
     rows = conformed(spark, tables_dir)
     read = rows.groupBy("file_name").agg(F.count("*").alias("rows_read"))
-    seen = _parts(conform.accepted_rows(rows), F.col("event_time")).groupBy("file_name", F.col("day").alias("service_day"), "part").agg(F.count("*").alias("n"))
-    # At most one row for each part of a day.
-    parts = [(r["part"], r["least"]) for r in least.where(F.col("least") >= usual_day / 50).collect()]
-    part_rows = spark.createDataFrame(parts, "part int, least long")
-    counted = files.select("file_name", "service_day", F.explode(F.array(*[F.lit(p) for p, _ in parts]).cast("array<int>")).alias("part"))
-    short = counted.join(part_rows, "part").join(seen, ["file_name", "service_day", "part"], "left").where(F.coalesce("n", F.lit(0)) < F.col("least") * min_part_ratio)
-    low = F.array_sort(F.collect_list(F.pmod(F.col("part") * PART_HOURS + WINDOW_OFFSET_HOURS, F.lit(24))))
-    result = files.join(read, "file_name", "left").join(short.groupBy("file_name").agg(low.alias("low_parts")), "file_name", "left")
-    low_parts = F.coalesce("low_parts", F.array().cast("array<int>"))
+    seen = _hours(conform.accepted_rows(rows), F.col("event_time")).groupBy("file_name", F.col("day").alias("service_day"), "hour").agg(F.count("*").alias("n"))
+    counted = files.select("file_name", "service_day", F.explode(F.array(*[F.lit(hour) for hour, _ in least]).cast("array<int>")).alias("hour"))
+    short = counted.join(spark.createDataFrame(least, "hour int, least double"), "hour").join(seen, ["file_name", "service_day", "hour"], "left").where(F.coalesce("n", F.lit(0)) < F.col("least"))
+    since_start = F.array_sort(F.collect_list(F.pmod(F.col("hour") - WINDOW_OFFSET_HOURS, F.lit(24))))
+    low = F.transform(since_start, lambda hour: F.pmod(hour + WINDOW_OFFSET_HOURS, F.lit(24)))
+    result = files.join(read, "file_name", "left").join(short.groupBy("file_name").agg(low.alias("low_hours")), "file_name", "left")
+    low_hours = F.coalesce("low_hours", F.array().cast("array<int>"))
     rows_read = F.coalesce("rows_read", F.lit(0)).cast("bigint")
     ratio = rows_read / F.lit(usual_day) if usual_day else F.lit(1.0)
     return result.select(
@@ -134,8 +132,8 @@ def expected_file_volume(spark: SparkSession, tables_dir: str, min_ratio: float
         rows_read.alias("rows_read"),
         F.lit(round(usual_day)).cast("bigint").alias("expected_rows"),
         F.round(ratio, 4).alias("volume_ratio"),
-        low_parts.alias("low_parts"),
-        ((ratio < min_ratio) | (F.size(low_parts) > 0)).alias("suspect"),
+        low_hours.alias("low_hours"),
+        ((ratio < min_ratio) | (F.size(low_hours) > 0)).alias("suspect"),
     )
 
 

@@ -158,3 +158,11 @@ def test_one_huge_day_is_not_the_usual_one(spark, scratch):
     stored |= {f"2025-06-{day}": {12: 2} for day in range(10, 20)}  # stray reports
     found = volume_verdicts(spark, scratch, stored, {"2025-06-21": usual, "2025-06-22": {hour: 20 for hour in usual}})
     assert {day: (r["expected_rows"], r["suspect"]) for day, r in found.items()} == {"2025-06-21": (400, False), "2025-06-22": (400, True)}
+
+
+def test_a_file_without_one_busy_hour_is_suspect(spark, scratch):
+    # Ten busy hours that vary by a tenth from day to day, and an evening hour that is empty on some days.
+    stored = {f"2025-06-{day:02}": {hour: 40 + day % 5 for hour in range(8, 18)} | {22: 30 * (day % 2)} for day in range(1, 9)}
+    whole = {hour: 40 for hour in range(8, 18)}
+    found = volume_verdicts(spark, scratch, stored, {"2025-06-21": whole, "2025-06-22": whole | {11: 0}})
+    assert {day: (r["low_hours"], r["suspect"]) for day, r in found.items()} == {"2025-06-21": ([], False), "2025-06-22": ([11], True)}
