@@ -99,6 +99,14 @@ class TextPiece:
         """The number of the text that holds each word."""
         return np.repeat(np.arange(len(self)), np.diff(self.first_word))
 
+    @cached_property
+    def word_numbers(self) -> np.ndarray:
+        """A number for each word, from 0; words have the same number if and only if they are equal."""
+        offsets = np.concatenate([[0], np.cumsum(self.word_ends - self.word_starts)])
+        data = self.data[self.solid]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return words.dictionary_encode().indices.to_numpy().astype(np.int64)
+
     @cached_property
     def _prefix(self) -> np.ndarray:
         total = np.zeros(len(self.data) + 1, np.uint64)
