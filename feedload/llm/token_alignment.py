@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -32,7 +34,8 @@ IDS = ArrayType(IntegerType())
 GROUP = StructType([StructField("a", IDS), StructField("b", IDS)])
 ALIGNED = StructType(
     [StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")]
-    + [StructField("groups", ArrayType(GROUP)), StructField("pairs", ArrayType(LongType())), StructField("times", ArrayType(LongType()))]
+    + [StructField("groups_sha256", StringType()), StructField("groups", ArrayType(GROUP))]
+    + [StructField("pairs", ArrayType(LongType())), StructField("times", ArrayType(LongType()))]
     + [StructField("block", StringType())]
 )
 
@@ -109,13 +112,13 @@ def group_labels(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
         if np.array_equal(farther, points):
             break
         points = farther
-    groups = np.unique(points, return_inverse=True)[1]
+    groups = (np.cumsum(final) - 1)[points - count]
     return groups[:count], groups[count:]
 
 
 def _counted(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sum of their ``times``."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, times = keys[order], times[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     return keys[first], np.add.reduceat(times, first) if len(first) else times
@@ -145,11 +148,9 @@ def linked_pairs(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, grou
         pair = np.repeat(keys_a[part] & mask, n) << ID_BITS | (keys_b[b] & mask)
         times = np.repeat(times_a[part], n) * times_b[b]
         of = np.repeat(text[owner[part]] - at, n)
-        order = np.lexsort((pair, of))
-        pair, times, of = pair[order], times[order], of[order]
-        first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (of[1:] != of[:-1]))[: len(pair)])
-        found.append((pair[first], np.add.reduceat(times, first) if len(first) else times))
-        bounds += (bounds[-1] + np.cumsum(np.bincount(of[first], minlength=stop - at))).tolist()
+        keys, times = _counted(of << 2 * ID_BITS | pair, times)
+        found.append((keys & ((1 << 2 * ID_BITS) - 1), times))
+        bounds += (bounds[-1] + np.cumsum(np.bincount(keys >> 2 * ID_BITS, minlength=stop - at))).tolist()
         at = stop
     return np.concatenate([p for p, _ in found]), np.concatenate([t for _, t in found]), np.array(bounds)
 
@@ -158,27 +159,62 @@ def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.List
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, kind))
 
 
+def _kept(vocabulary: Vocabulary, lists: list[list[int]], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, one text after another, the number of each text's, and whether they spell the text."""
+    ids, counts = _flat(lists)
+    spelled = vocabulary.spell(ids).tobytes()
+    ends = np.concatenate([[0], np.cumsum(vocabulary.sizes(ids))])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    return ids, counts, np.array([spelled[a:b] == t for a, b, t in zip(ends, ends[1:], texts)], bool)
+
+
+@cache
+def _decimals(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of every number of so many bits, right-aligned with room for a mark, and which places are used."""
+    numbers = np.arange(1 << bits)[:, None]
+    powers = 10 ** np.arange(len(str(1 << bits)) - 1, -1, -1)
+    digits = np.append(numbers // powers % 10 + ord("0"), numbers * 0, axis=1).astype(np.uint8)
+    return digits, np.append((numbers >= powers) | (powers == 1), numbers >= 0, axis=1)
+
+
+def _written(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, last: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The ids of all groups as text, such as ``5,8|7;1|2``, and where each group's text ends.
+
+    No ``;`` follows the groups marked in ``last``.
+    """
+    ends_a, ends_b = (np.cumsum(np.bincount(g, minlength=len(last))) for g in (group_a, group_b))
+    # Each group has its ids of the first kind, then those of the second.
+    place_a = np.arange(len(ids_a)) + np.concatenate([[0], ends_b])[group_a]
+    place_b = np.arange(len(ids_b)) + ends_a[group_b]
+    ids, mark = np.zeros(len(ids_a) + len(ids_b), np.int64), np.full(len(ids_a) + len(ids_b), ord(","), np.uint8)
+    ids[place_a], ids[place_b] = ids_a, ids_b
+    mark[place_a[ends_a - 1]], mark[place_b[ends_b - 1]] = ord("|"), ord(";")
+    digits, used = _decimals(int(ids.max(initial=0)).bit_length())
+    signs, shown = digits[ids], used[ids]
+    signs[:, -1] = mark
+    shown[place_b[ends_b - 1][last], -1] = False
+    return signs[shown].tobytes(), np.cumsum(shown.sum(1))[place_b[ends_b - 1]]
+
+
 def _align(pair: TokenizerPair, texts: TextPiece):
-    data, offsets = texts.data.tobytes(), texts.offsets
-    own = [data[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    lists_a, lists_b = pair.encode(own)
-    whole = [b" " + t.encode() for t in own]
-    same = [
-        bool(t) and pair.bytes_a.spell(np.array(a, np.int64)).tobytes() == w == pair.bytes_b.spell(np.array(b, np.int64)).tobytes()
-        for t, w, a, b in zip(own, whole, lists_a, lists_b)
-    ]
-    (ids_a, n_a), (ids_b, n_b) = (_flat([x if ok else [] for x, ok in zip(lists, same)]) for lists in (lists_a, lists_b))
+    data, offsets = texts.data.tobytes(), texts.offsets.tolist()
+    own = [data[a:b] for a, b in zip(offsets, offsets[1:])]
+    spaced = [b" " + t for t in own]
+    sides = [_kept(v, lists, spaced) for v, lists in zip((pair.bytes_a, pair.bytes_b), pair.encode([t.decode() for t in own]))]
+    whole = sides[0][2] & sides[1][2] & (np.diff(texts.offsets) > 0)
+    (ids_a, n_a), (ids_b, n_b) = ((ids[np.repeat(whole, n)], n * whole) for ids, n, _ in sides)
     group_a, group_b = group_labels(np.cumsum(pair.bytes_a.sizes(ids_a)), np.cumsum(pair.bytes_b.sizes(ids_b)))
-    count = int(group_a[-1]) + 1 if len(group_a) else 0
-    in_a, in_b = np.bincount(group_a, minlength=count), np.bincount(group_b, minlength=count)
+    in_a, in_b = np.bincount(group_a), np.bincount(group_b)
     text = np.repeat(np.arange(len(own)), n_a)[np.cumsum(in_a) - 1]
     groups = np.searchsorted(text, np.arange(len(own) + 1))
     links = np.concatenate([[0], np.cumsum(in_a * in_b)])[groups]
     pairs, times, bounds = linked_pairs(ids_a, group_a, ids_b, group_b, text, len(own))
-    sides = [_lists(ids, np.concatenate([[0], np.cumsum(n)]), pa.int32()) for ids, n in ((ids_a, in_a), (ids_b, in_b))]
-    listed = pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))
+    written, ends = _written(ids_a, group_a, ids_b, group_b, np.append(text[1:] != text[:-1], True)[: len(text)])
+    ends = np.concatenate([[0], ends])[groups].tolist()
+    digests = [sha256(written[a:b]).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
+    listed = [_lists(ids, np.concatenate([[0], np.cumsum(n)]), pa.int32()) for ids, n in ((ids_a, in_a), (ids_b, in_b))]
+    listed = pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.StructArray.from_arrays(listed, ["a", "b"]))
     block = [uuid.uuid4().hex] * len(own)
-    return n_a, n_b, np.diff(groups), np.diff(links), listed, _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int64()), block
+    return n_a, n_b, np.diff(groups), np.diff(links), digests, listed, _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int64()), block
 
 
 def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
@@ -186,7 +222,7 @@ def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame
 
     ``byte_level`` and ``pieces`` are the contents of the tokenizers' files.  The first encodes a space and the
     text, the second puts the space there itself.  Adds n_a, n_b, n_groups, n_links; ``groups``, the ids of both
-    in each group; ``pairs``, the distinct pairs of ids linked by a group, with ``times``; and ``block``, which
+    in each group, and ``groups_sha256``, a digest of them written as ``a1,a2|b1;a3|b2``; ``pairs``, the distinct pairs of ids linked by a group, with ``times``; and ``block``, which
     texts encoded together share.  A text that is null or empty, or that a tokenizer doesn't give back byte for
     byte, has no tokens.  One row for each row of ``docs``; own columns with these names give way.
     """
@@ -242,9 +278,6 @@ def token_links(spark, sf_dir: str, tokenizer_dir: str | None = None) -> DataFra
         with open(os.path.join(folder, name), "rb") as file:
             files.append(file.read())
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    ids = lambda side: F.concat_ws(",", side.cast("array<string>"))
-    groups = F.concat_ws(";", F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))))
-    digest = F.when(F.size("groups") == 0, "").otherwise(F.sha2(groups.cast("binary"), 256)).alias("groups_sha256")
     numbers = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
-    aligned = staged(align_tokens(docs, *files).select(*numbers, digest, "pairs", "times", "block"), "token-pairs")
+    aligned = staged(align_tokens(docs, *files).drop("text", "groups"), "token-pairs")
     return score_links(aligned, [*numbers, "groups_sha256"]).select(*numbers, "n_best", "count_sum", "groups_sha256")
