@@ -105,14 +105,15 @@ def load_metrics(
         clock_time(run_date).alias("run_date"),
         "file_name",
         F.col("rows_read").cast("string").alias("record_count"),
-        F.lit(_clock_literal(started)).alias("started_writing_to_database"),
+        F.lit(clock_text(started)).alias("started_writing_to_database"),
         F.col("rows_written").cast("string").alias("processed_record_count"),
-        F.lit(_clock_literal(finished)).alias("finished_writing_to_database"),
+        F.lit(clock_text(finished)).alias("finished_writing_to_database"),
     )
     return stamps.unpivot(["run_date", "file_name"], AUDIT_METRICS, "metric", "value")
 
 
-def _clock_literal(t: dt.datetime) -> str:
+def clock_text(t: dt.datetime) -> str:
+    """A clock time as the audit table writes it."""
     text = t.strftime("%Y-%m-%d %H:%M:%S")
     return text if t.microsecond == 0 else f"{text}.{t.microsecond:06d}"
 

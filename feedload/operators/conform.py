@@ -48,9 +48,8 @@ def conform_rows(rows: DataFrame) -> DataFrame:
     """
     from_text = "fault_column" in rows.columns
     reason = reject_reason(*([F.col("fault_column"), F.col("vehicle_text")] if from_text else []))
-    return with_types(rows).withColumn(
-        "event_time", parse_report_time(F.col("time_received"))
-    ).withColumn("reject_reason", reason)
+    typed = rows if from_text else with_types(rows)
+    return typed.withColumn("event_time", parse_report_time(F.col("time_received"))).withColumn("reject_reason", reason)
 
 
 def conform_schema(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ its window, whichever file delivered them.  It is a count check, not a content c
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,40 +73,36 @@ def window_counts(stored: DataFrame, windows: DataFrame) -> DataFrame:
     """Stored reports inside each valid file's window, counted by hour label; 0 for an empty window.
 
     The stored table is cut to the window dates (partition pruning on ``report_date``),
-    reduced to one row per hour label, and each hour is matched to the single window that
-    can hold it by an equi-join on the service day, then checked against the text bounds.
+    reduced to one row per hour label, and each window is matched to the hours it covers.
     """
-    valid = valid_windows(windows).select(
-        "file_name",
-        "service_day",
-        time_text(F.col("window_start")).alias("lo"),
-        time_text(F.col("window_end")).alias("hi"),
-    )
     bounds = valid_windows(windows).agg(
         F.min(F.to_date("window_start").cast("string")).alias("lo"),
         F.max(F.to_date("window_end").cast("string")).alias("hi"),
     ).first()
     if bounds is None or bounds["lo"] is None:
-        return valid.select("file_name", F.lit(0).cast("bigint").alias("rows_written"))
+        return valid_windows(windows).select("file_name", F.lit(0).cast("bigint").alias("rows_written"))
     date = F.col("report_date")
     pruned = stored.where(((date >= bounds["lo"]) & (date <= bounds["hi"])) | date.isNull())
     return window_counts_from_hours(hourly_counts(pruned), windows)
 
 
 def window_counts_from_hours(hourly: DataFrame, windows: DataFrame) -> DataFrame:
-    """Window counts from stored reports per hour label (``report_hour``, ``reports``)."""
+    """Window counts from stored reports per hour label (``report_hour``, ``reports``).
+
+    Each window is spread over its hours, a few rows for each file, and these are matched to the labels.
+    """
+    hour = F.make_dt_interval(F.lit(0), F.lit(1))
     valid = valid_windows(windows).select(
         "file_name",
-        "service_day",
         time_text(F.col("window_start")).alias("lo"),
         time_text(F.col("window_end")).alias("hi"),
+        F.explode(F.sequence("window_start", F.col("window_end") - hour, hour)).alias("at"),
     )
-    hours = hourly.withColumn("hour_day", service_day(parse_report_time(F.col("report_hour"))))
     matched = valid.join(
-        hours,
-        (valid["service_day"] == hours["hour_day"])
-        & (hours["report_hour"] >= valid["lo"])
-        & (hours["report_hour"] < valid["hi"]),
+        hourly,
+        (F.substring(time_text(F.col("at")), 1, 13) == F.substring("report_hour", 1, 13))
+        & (F.col("report_hour") >= F.col("lo"))
+        & (F.col("report_hour") < F.col("hi")),
         "left",
     )
     return matched.groupBy("file_name").agg(
@@ -111,6 +110,13 @@ def window_counts_from_hours(hourly: DataFrame, windows: DataFrame) -> DataFrame
     )
 
 
+def counts_within(hourly: DataFrame, bounds: dict[str, tuple[str, str]]) -> dict[str, int]:
+    """Reports within the text bounds of each file's window, from one row per hour label (``report_hour``, ``reports``)."""
+    rows = sorted((r["report_hour"], r["reports"]) for r in hourly.where("report_hour IS NOT NULL").collect())
+    labels, totals = [h for h, _ in rows], [0, *accumulate(n for _, n in rows)]
+    return {name: totals[bisect_left(labels, hi)] - totals[bisect_left(labels, lo)] for name, (lo, hi) in bounds.items()}
+
+
 def file_row_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Data rows read from each listed file, before any is rejected; 0 for a header-only file."""
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_read"))
@@ -132,7 +138,7 @@ def reconcile(row_counts: DataFrame, written: DataFrame) -> DataFrame:
 def misfiled_rows(accepted: DataFrame, windows: DataFrame) -> DataFrame:
     """Accepted reports whose time lies outside the window of the file that delivered them."""
     w = valid_windows(windows).select("file_name", "service_day", "window_start", "window_end")
-    joined = accepted.join(F.broadcast(w), "file_name", "inner")
+    joined = accepted.join(w, "file_name", "inner")
     t = F.col("event_time")
     home_day = service_day(t)
     return joined.where((t < F.col("window_start")) | (t >= F.col("window_end"))).select(
@@ -156,7 +162,7 @@ def late_rows(misfiled: DataFrame) -> DataFrame:
 def file_gap_breakdown(conformed: DataFrame, windows: DataFrame) -> DataFrame:
     """Each valid file's rows split into rejected, repeated in the file, outside and inside its window."""
     w = valid_windows(windows).select("file_name", "window_start", "window_end")
-    rows = conformed.join(F.broadcast(w), "file_name", "inner")
+    rows = conformed.join(w, "file_name", "inner")
     per_file = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
@@ -194,7 +200,7 @@ def load_accounting(conformed: DataFrame, windows: DataFrame, deduped: DataFrame
     ``deduped`` holds the row kept per key; a kept row counts for the file it came from.
     """
     w = valid_windows(windows).select("file_name")
-    rows = conformed.join(F.broadcast(w), "file_name", "inner")
+    rows = conformed.join(w, "file_name", "inner")
     per_file = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

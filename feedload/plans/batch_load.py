@@ -3,7 +3,7 @@
 Steps, all as Spark jobs whose number does not grow with the number of files:
 
 1. List the daily files in the landing folder and read each name's service window.
-2. Read all files in one scan, matching columns by each file's header, and conform the
+2. Read every file once, matching columns by each file's header, and conform the
    rows (parse times, give refused rows a reason).  The conformed batch is written once
    to a run folder below ``spark.checkpoint.dir`` and read back, so every later step
    reads a compact columnar copy and a lost executor costs a re-read, not a re-parse.
@@ -27,13 +27,30 @@ from pyspark.sql import functions as F
 
 from feedload import session
 from feedload.operators import audit, conform, keys, windows
-from feedload.schemas import LANDING_DIR, REPORT_COLUMNS
+from feedload.schemas import AUDIT_METRICS, LANDING_DIR, REPORT_COLUMNS, WINDOW_LENGTH_HOURS, WINDOW_OFFSET_HOURS
 from feedload.sinks import tables as sinks
-from feedload.sources.landing import discover_files, parse_lines, read_headers, read_lines
+from feedload.sources.landing import discover_files, parse_files, without_headers
 
 Clock = Callable[[], dt.datetime]
 
 
+@dataclass(frozen=True)
+class Window:
+    """When a file's service window starts on its day, and how long it is, in whole hours."""
+
+    offset_hours: int = WINDOW_OFFSET_HOURS
+    length_hours: int = WINDOW_LENGTH_HOURS
+
+    def bounds(self, file_name: str) -> tuple[str, str] | None:
+        """The first hour of a file's window and the one after its last; none if the name gives no date."""
+        day = file_name.split(".")[0]
+        try:
+            start = dt.datetime.strptime(day, "%Y-%m-%d") + dt.timedelta(hours=self.offset_hours)
+        except ValueError:
+            return None
+        return (str(start), str(start + dt.timedelta(hours=self.length_hours))) if len(day) == 10 and day.isascii() else None
+
+
 @dataclass(frozen=True)
 class LoadTargets:
     """Where a load writes: the report table, the audit table and the reject table."""
@@ -47,24 +64,30 @@ class LoadTargets:
 class StoreOps:
     """How a load reads, appends to and counts in the report table.
 
-    The default works on Parquet folders; a database target supplies its own.
+    The default works on Parquet folders; a database target supplies its own.  ``window_counts`` takes the
+    first hour of each file's window and the hour after its last, as text.  ``append_audit`` takes rows of
+    run_date, file_name, metric and value, in order, and the next free id if the caller knows it; it returns
+    the next one.
     """
 
     read: Callable[[SparkSession, str], DataFrame]
     append: Callable[[DataFrame, str], None]
-    window_counts: Callable[[SparkSession, str, DataFrame], DataFrame]
-    append_audit: Callable[[SparkSession, DataFrame, str], DataFrame]
+    window_counts: Callable[[SparkSession, str, dict[str, tuple[str, str]]], dict[str, int]]
+    append_audit: Callable[[SparkSession, list[tuple], str, int | None], int | None]
 
 
-def _parquet_window_counts(spark: SparkSession, store: str, wins: DataFrame) -> DataFrame:
-    return windows.window_counts(sinks.read_store(spark, store), wins)
+def _parquet_window_counts(spark: SparkSession, store: str, bounds: dict[str, tuple[str, str]]) -> dict[str, int]:
+    date = F.col("report_date")
+    near = (date >= min(lo for lo, _ in bounds.values())[:10]) & (date <= max(hi for _, hi in bounds.values())[:10])
+    hours = windows.hourly_counts(sinks.read_store(spark, store).where(near | date.isNull()))
+    return windows.counts_within(hours, bounds)
 
 
 PARQUET = StoreOps(
     read=sinks.read_store,
     append=sinks.append_reports,
     window_counts=_parquet_window_counts,
-    append_audit=sinks.append_audit,
+    append_audit=sinks.append_audit_rows,
 )
 
 
@@ -72,13 +95,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now()
 
 
-def batch_dates(rows: DataFrame) -> list[str]:
-    """Distinct report dates of a batch: at most one per calendar day, brought to the driver
-    to prune the report table's partitions."""
-    dates = [r[0] for r in rows.select(F.substring("time_received", 1, 10)).distinct().collect()]
-    return sorted(d for d in dates if d is not None)
-
-
 def load_files(
     spark: SparkSession,
     landing_root: str,
@@ -86,146 +102,125 @@ def load_files(
     *,
     landing: str = LANDING_DIR,
     attempt: Callable[[DataFrame], DataFrame] | None = None,
-    clock: Clock = _now,
-    ops: StoreOps = PARQUET,
     run_folder: str | None = None,
+    window: Window = Window(),
+    null_text: str | None = None,
+    **options,
 ) -> DataFrame:
     """Load the listed daily files and reconcile each; returns one row per listed file.
 
     ``attempt`` narrows the files to load: it receives the valid service windows
     (``file_name``, ``service_day``, ...) and returns those to attempt.  Files with an
     invalid name are always reported (status ``invalid_name``) and never loaded.
+    Cells that hold ``null_text`` are read as null.
 
     Result columns: file_name, status, attempted, rows_read, rows_written, reconciled,
     inserted (new rows stored from the file).
     """
-    own_folder = run_folder is None
     folder = run_folder or session.new_run_folder(spark, "load")
-    listing = session.small_table(discover_files(spark, landing_root, landing))
-    wins = windows.service_windows(listing.select("file_name"))
-    valid = windows.valid_windows(wins)
-    chosen = attempt(valid) if attempt is not None else valid
-    chosen_names = session.small_table(chosen.select("file_name").distinct())
-    # Files with an invalid name are refused by a load of everything; a narrowed load leaves them alone.
-    invalid_names = wins.where(F.lit(attempt is None) & ~F.col("valid")).select("file_name")
-    to_read = session.small_table(listing.join(chosen_names.unionByName(invalid_names), "file_name", "left_semi"))
-    uris = [r["uri"] for r in to_read.select("uri").collect()]
-    lines = read_lines(spark, uris) if uris else spark.createDataFrame([], LINES_SCHEMA)
-    result = load_lines(
-        spark, lines, to_read, chosen_names, targets, clock=clock, ops=ops, folder=folder, n_files=len(uris)
-    )
-    outcome = session.small_table(result)
-    if own_folder:
+    uris = {r["file_name"]: r["uri"] for r in discover_files(spark, landing_root, landing).collect()}
+    if attempt is not None:
+        wins = windows.service_windows(spark.createDataFrame([(n,) for n in uris], "file_name string"), window.offset_hours, window.length_hours)
+        chosen = {r[0] for r in attempt(windows.valid_windows(wins)).select("file_name").collect()}
+        # Files with an invalid name are refused by a load of everything; a narrowed load leaves them alone.
+        uris = {name: uri for name, uri in uris.items() if name in chosen}
+    rows = parse_files(spark, list(uris.values()), null_text)
+    outcome = load_rows(spark, rows, list(uris), targets, folder=folder, window=window, **options)
+    if run_folder is None:
         session.remove_own_folder(spark, folder)
-    return outcome
+    return outcome_table(spark, outcome)
+
+
+@dataclass
+class FileOutcome:
+    """What became of one file."""
 
+    file_name: str
+    valid: bool
+    rows_read: int = 0
+    inserted: int = 0
+    rows_written: int | None = None
 
-LINES_SCHEMA = "uri string, block_start bigint, line_id bigint, line string"
+    @property
+    def status(self) -> str:
+        return "invalid_name" if not self.valid else "processed" if self.rows_read == self.rows_written else "pending"
 
 
-def load_lines(
+def outcome_table(spark: SparkSession, outcomes: list[FileOutcome]) -> DataFrame:
+    schema = "file_name string, status string, attempted boolean, rows_read bigint, rows_written bigint, reconciled boolean, inserted bigint"
+    rows = [(o.file_name, o.status, o.valid, o.rows_read, o.rows_written, o.status == "processed", o.inserted) for o in outcomes]
+    return spark.createDataFrame(rows, schema)
+
+
+def load_rows(
     spark: SparkSession,
-    lines: DataFrame,
-    files: DataFrame,
-    chosen_names: DataFrame,
+    rows: DataFrame,
+    names: list[str],
     targets: LoadTargets,
     *,
     clock: Clock = _now,
     ops: StoreOps = PARQUET,
     folder: str,
-    n_files: int = 1,
+    window: Window = Window(),
     rejects_epoch: int | None = None,
-) -> DataFrame:
-    """Load already listed files from their lines (``uri``, ``block_start``, ``line_id``, ``line``).
+    count_inserted: bool = True,
+) -> list[FileOutcome]:
+    """Load parsed lines, as ``parse_files`` gives them, of the files called ``names``.
 
-    ``files`` lists the files the lines come from (``file_name``, ``uri``); files named in
-    ``chosen_names`` are loaded and audited, files with invalid names are refused.  With
+    Facts about whole files, a few numbers each, are held on the driver; rows never are.  With
     ``rejects_epoch`` the refused rows replace that epoch's part of the reject table, so
-    a replayed micro-batch writes them once.
+    a replayed micro-batch writes them once.  Without ``count_inserted`` the new rows go to the report table
+    directly, and how many there were isn't known.
     """
     run_date = clock()
-    win_df = windows.service_windows(files.select("file_name"))
-    win_rows = win_df.collect()
-    wins = spark.createDataFrame(win_rows, win_df.schema)
-    invalid_list = [r["file_name"] for r in win_rows if not r["valid"]]
-    invalid_names = spark.createDataFrame([(n,) for n in invalid_list], "file_name string")
-    headers = read_headers(lines)
-    rows = parse_lines(lines, headers, n_files)
-    staged = session.stage_table(conform.conform_rows(rows), folder, "batch")
-
-    read_counts = session.small_table(windows.file_row_counts(files.select("file_name"), staged))
-
-    refused = conform.refused_rows(
-        staged.withColumn(
-            "reject_reason",
-            F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reject_reason")),
-        ),
-        invalid_list,
-    )
-    if rejects_epoch is None:
-        sinks.append_rejects(refused, targets.rejects, run_date)
-    else:
-        sinks.replace_epoch_rejects(refused, targets.rejects, run_date, rejects_epoch)
-
-    attempted_counts = read_counts.join(chosen_names, "file_name", "left_semi")
-    started = clock()
-    ops.append_audit(
-        spark,
-        audit.load_metrics(
-            attempted_counts.withColumn("rows_written", F.lit(None).cast("bigint")), run_date, started, started
-        ).where(F.col("metric").isin("record_count", "started_writing_to_database")),
-        targets.audit,
-    )
-
-    batch = conform.accepted_rows(staged.where("header_ok")).join(
-        F.broadcast(chosen_names), "file_name", "left_semi"
-    )
-    deduped = keys.dedupe_by_key(batch)
-    dates = batch_dates(batch)
-    # A stored row without a date label may hold any key.
-    stored = ops.read(spark, targets.store).where(F.col("report_date").isin(dates) | F.col("report_date").isNull())
-    fresh = session.stage_table(keys.new_rows(deduped, stored), folder, "new_rows")
-    ops.append(fresh.select(*REPORT_COLUMNS), targets.store)
-    inserted = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
-
-    written = ops.window_counts(spark, targets.store, wins.join(chosen_names, "file_name", "left_semi"))
-    outcome = (
-        attempted_counts.join(written, "file_name", "left")
-        .select(
-            "file_name",
-            "rows_read",
-            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-        )
-        .withColumn("reconciled", F.col("rows_read") == F.col("rows_written"))
-    )
-    outcome = session.small_table(outcome)
-    finished = clock()
-    ops.append_audit(
-        spark,
-        audit.load_metrics(outcome, run_date, finished, finished).where(
-            F.col("metric").isin("processed_record_count", "finished_writing_to_database")
-        ),
-        targets.audit,
-    )
-
-    result = (
-        read_counts.join(outcome.select("file_name", "rows_written", "reconciled"), "file_name", "left")
-        .join(invalid_names.withColumn("invalid", F.lit(True)), "file_name", "left")
-        .join(inserted, "file_name", "left")
-        .select(
-            "file_name",
-            F.when(F.col("invalid"), F.lit("invalid_name"))
-            .when(F.col("reconciled"), F.lit("processed"))
-            .otherwise(F.lit("pending"))
-            .alias("status"),
-            F.col("rows_written").isNotNull().alias("attempted"),
-            "rows_read",
-            "rows_written",
-            F.coalesce("reconciled", F.lit(False)).alias("reconciled"),
-            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        )
+    bounds = {n: b for n in names if (b := window.bounds(n))}
+    outcomes = {n: FileOutcome(n, n in bounds) for n in names}
+    loaded = {n: o for n, o in outcomes.items() if o.valid}
+    reason = F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reject_reason"))
+    staged = session.stage_table(conform.conform_rows(rows).withColumn("reject_reason", reason), folder, "batch")
+
+    accepted = F.col("reject_reason").isNull() & ~F.col("header_line")
+    facts = staged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted"), F.collect_set(F.when(accepted, F.substring("time_received", 1, 10))).alias("dates")
     )
-    return result
+    dates, refused = set(), 0
+    for name, lines, good, days in facts.collect():
+        outcomes[name].rows_read = lines - 1  # less the header
+        refused += lines - 1 - (good if name in loaded else 0)
+        dates |= set(days) if name in loaded else set()
+    if refused:
+        bad = conform.refused_rows(without_headers(staged), [n for n in names if n not in loaded])
+        if rejects_epoch is None:
+            sinks.append_rejects(bad, targets.rejects, run_date)
+        else:
+            sinks.replace_epoch_rejects(bad, targets.rejects, run_date, rejects_epoch)
+    if not loaded:
+        return list(outcomes.values())
+
+    def record(finished: bool, next_id: int | None = None) -> int | None:
+        now = clock()
+        rows = [
+            (run_date, o.file_name, metric, value)
+            for o in sorted(loaded.values(), key=lambda o: o.file_name)
+            for metric, value in zip(AUDIT_METRICS[2 * finished :], (str(o.rows_written if finished else o.rows_read), audit.clock_text(now)))
+        ]
+        return ops.append_audit(spark, rows, targets.audit, next_id)
+
+    next_id = record(finished=False)
+    if dates:
+        batch = staged.where(accepted & F.col("file_name").isin(list(loaded)))
+        # A stored row without a date label may hold any key.
+        stored = ops.read(spark, targets.store).where(F.col("report_date").isin(sorted(dates)) | F.col("report_date").isNull())
+        fresh = keys.new_rows(keys.dedupe_by_key(batch), stored)
+        if count_inserted:
+            fresh = session.stage_table(fresh, folder, "new_rows")
+            for name, n in fresh.groupBy("file_name").count().collect():
+                outcomes[name].inserted = n
+        ops.append(fresh.select(*REPORT_COLUMNS), targets.store)
+    for name, n in ops.window_counts(spark, targets.store, bounds).items():
+        outcomes[name].rows_written = n
+    record(True, next_id)
+    return list(outcomes.values())
 
 
 def batch_load_reports(spark: SparkSession, landing_root: str, targets: LoadTargets, **kw) -> DataFrame:

@@ -30,11 +30,13 @@ def read_tsv_inferred(spark: SparkSession, root: str, folder: str = LANDING_DIR)
     uris = [r["uri"] for r in files.select("uri").collect()]
     if not uris:
         return spark.createDataFrame([], "file_name string, column_name string, position int, inferred_type string")
-    lines = landing.read_lines(spark, uris)
-    headers = landing.read_headers(lines)
-    cells = landing.header_cells(lines, headers, len(uris))
-    named_headers = headers.select(landing.base_name(F.col("uri")).alias("file_name"), "header")
-    return layouts.with_header_columns(layouts.inferred_types(cells), named_headers)
+    headers = landing.read_headers(spark, uris)
+    return layouts.with_header_columns(layouts.inferred_types(landing.header_cells(spark, headers)), _named(spark, headers))
+
+
+def _named(spark: SparkSession, headers: dict[str, landing.Header]) -> DataFrame:
+    rows = [(uri, header.text) for uri, header in headers.items()]
+    return spark.createDataFrame(rows, "uri string, header string").select(landing.base_name(F.col("uri")).alias("file_name"), "header")
 
 
 def type_drift(spark: SparkSession, root: str, folder: str = LANDING_DIR) -> DataFrame:
@@ -48,19 +50,10 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_layouts_of_files(spark: SparkSession, root: str, folder: str = LANDING_DIR) -> DataFrame:
-    """Each listed file's header against the report columns, read from the files themselves.
-
-    The line reader drops a leading byte-order mark, so the mark is looked for in each
-    file's first bytes and put back before the header is checked.
-    """
+    """Each listed file's header against the report columns, read from the files themselves."""
     files = landing.discover_files(spark, root, folder)
     uris = [r["uri"] for r in files.select("uri").collect()]
-    marked = [u for u in uris if landing.starts_with_bom(spark, u)]
-    headers = landing.read_headers(landing.read_lines(spark, uris))
-    restored = F.when(F.col("uri").isin(marked), F.concat(F.lit(landing.BOM), F.col("header"))).otherwise(F.col("header"))
-    return layouts.header_layouts(
-        headers.select(landing.base_name(F.col("uri")).alias("file_name"), restored.alias("header"))
-    )
+    return layouts.header_layouts(_named(spark, landing.read_headers(spark, uris)))
 
 
 HEADER_LAYOUTS_SQL = r"""

@@ -77,20 +77,12 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     ]
 
 
-# Largest per-file table held on the driver (one row per file of a load).
-SMALL_TABLE_LIMIT = 1_000_000
+def small_table(df: DataFrame) -> DataFrame:
+    """Fix a per-file table (a listing, outcomes) as local rows, evaluated once.
 
-
-def small_table(df: DataFrame, limit: int = SMALL_TABLE_LIMIT) -> DataFrame:
-    """Fix a small per-file table (a listing, outcomes) as local rows, evaluated once.
-
-    Such tables hold one row per file of a load; the limit guards against using this
-    for anything that grows with the rows of the files.
+    For tables with one row per file of a load only: Spark's own listing of the files is as long.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"table too large to hold on the driver: more than {limit} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def stage_table(df: DataFrame, folder: str, name: str) -> DataFrame:

@@ -10,9 +10,8 @@ in order, so their ids follow file then metric order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedload.operators.audit import metric_rank
 from feedload.plans.batch_load import StoreOps
 from feedload.schemas import AUDIT_SCHEMA, REPORT_COLUMNS
 from feedload.sources.jdbc import jdbc_table, window_counts_in_db
@@ -42,14 +41,12 @@ def jdbc_store(url: str, table: str, audit_table: str, properties: dict[str, str
     def append(rows: DataFrame, _: str) -> None:
         append_rows(rows.select(*REPORT_COLUMNS), url, table, properties, partitions=partitions)
 
-    def counts(spark: SparkSession, _: str, wins: DataFrame) -> DataFrame:
-        return window_counts_in_db(spark, url, table, wins, properties)
+    def counts(spark: SparkSession, _: str, bounds: dict[str, tuple[str, str]]) -> dict[str, int]:
+        return window_counts_in_db(spark, url, table, bounds, properties)
 
-    def append_audit(spark: SparkSession, rows: DataFrame, _: str) -> DataFrame:
-        ordered = rows.orderBy("file_name", metric_rank()).coalesce(1)
-        append_rows(ordered.select("run_date", "file_name", "metric", "value"), url, audit_table, properties)
-        return jdbc_table(spark, url, audit_table, properties).select(*[f.name for f in AUDIT_SCHEMA.fields]).where(
-            F.col("file_name").isNotNull()
-        )
+    def append_audit(spark: SparkSession, rows: list[tuple], _: str, start: int | None = None) -> None:
+        # The database gives the ids, in the order of the rows.
+        frame = spark.createDataFrame(rows, StructType(AUDIT_SCHEMA.fields[1:])).coalesce(1)
+        append_rows(frame, url, audit_table, properties)
 
     return StoreOps(read=read, append=append, window_counts=counts, append_audit=append_audit)

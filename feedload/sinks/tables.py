@@ -72,6 +72,17 @@ def append_audit(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return read_audit(spark, path).where(F.col("id") >= start)
 
 
+def append_audit_rows(spark: SparkSession, rows: list[tuple], path: str, start: int | None = None) -> int:
+    """Append a load's own few audit rows (run_date, file_name, metric, value) in the order given.
+
+    ``start`` is the first free id, looked up unless given; returns the next one.
+    """
+    start = next_audit_id(spark, path) if start is None else start
+    numbered = [(start + k, *row) for k, row in enumerate(rows)]
+    spark.createDataFrame(numbered, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    return start + len(rows)
+
+
 def append_rejects(rejects: DataFrame, path: str, run_date: dt.datetime) -> None:
     """Append refused rows with their reason and the run that refused them."""
     rejects.select(
@@ -87,8 +98,7 @@ def replace_epoch_rejects(rejects: DataFrame, path: str, run_date: dt.datetime,
         "reason",
         *FEED_COLUMNS,
         *FAULT_COLUMNS,
-        F.lit(epoch).cast("bigint").alias("epoch"),
-    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
+    ).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ a Parquet report table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedload.operators import windows
 
@@ -64,18 +63,8 @@ def hourly_count_query(table: str, lo: str, hi: str) -> str:
 
 
 def window_counts_in_db(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    wins: DataFrame,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Stored rows in each valid file's window, counted inside the database; 0 for an empty window."""
-    valid = windows.valid_windows(wins)
-    bounds = valid.agg(
-        F.min(F.col("window_start").cast("string")).alias("lo"), F.max(F.col("window_end").cast("string")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return valid.select("file_name", F.lit(0).cast("bigint").alias("rows_written"))
-    hourly = jdbc_query(spark, url, hourly_count_query(table, bounds["lo"], bounds["hi"]), properties)
-    return windows.window_counts_from_hours(hourly.select("report_hour", F.col("reports").cast("bigint")), wins)
+    spark: SparkSession, url: str, table: str, bounds: dict[str, tuple[str, str]], properties: dict[str, str] | None = None
+) -> dict[str, int]:
+    """Stored rows within each file's window, given by its text bounds; counted by hour inside the database."""
+    query = hourly_count_query(table, min(lo for lo, _ in bounds.values()), max(hi for _, hi in bounds.values()))
+    return windows.counts_within(jdbc_query(spark, url, query, properties), bounds)

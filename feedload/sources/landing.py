@@ -2,13 +2,19 @@
 
 Files are tab-separated text with a header line.  Headers may name the columns in any
 order, lack a column, or start with a byte-order mark, so each row is matched to the
-report columns through its own file's header, never by position.  All files are read
-in one scan, whatever their layouts, and the number of Spark jobs does not grow with
-the number of files.
+report columns through its own file's header, never by position.  First lines are read on
+their own; then one scan for each header line reads all files that begin with it, so the
+number of Spark jobs does not grow with the number of files.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +24,8 @@ from feedload.schemas import FEED_COLUMNS, FEED_TYPES, LANDING_DIR
 
 BOM = "\ufeff"
 
-# Above this many files the per-file header table is joined by a shuffle, not broadcast.
-BROADCAST_FILE_LIMIT = 200_000
+# First lines read side by side.
+HEADER_READERS = 32
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -39,6 +45,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers that stands for itself, also where its name holds pattern signs such as ``[``."""
+    return re.sub(r"([][{}*?\\\\])", r"\\\1", path)
+
+
 def _glob_matches(spark: SparkSession, pattern: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -55,7 +66,7 @@ def discover_files(spark: SparkSession, root: str, landing: str = LANDING_DIR, p
     have not finished arriving, are left out.  ``path`` is relative to ``root``.
     """
     root_uri = qualified(spark, root)
-    glob = f"{root_uri}/{landing.strip('/')}/{pattern}"
+    glob = f"{literal_path(root_uri)}/{literal_path(landing.strip('/'))}/{pattern}"
     if not _glob_matches(spark, glob):
         return spark.createDataFrame([], LISTING_SCHEMA)
     listing = spark.read.format("binaryFile").load(glob).select("path", "length")
@@ -69,7 +80,7 @@ def discover_files(spark: SparkSession, root: str, landing: str = LANDING_DIR, p
 
 def read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Every line of the given files with its file, the start of its split and a scan-order id."""
-    return spark.read.text(uris).select(
+    return spark.read.text([literal_path(u) for u in uris]).select(
         plain_path(F.col("_metadata.file_path")).alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
@@ -77,15 +88,49 @@ def read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     )
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """First line of each file: the earliest line of the split that starts the file.
+@dataclass(frozen=True)
+class Header:
+    """A file's first line as scans show it, without a byte-order mark, and whether it had that mark."""
+
+    line: bytes
+    has_bom: bool = False
+
+    @property
+    def names(self) -> list[str]:
+        return self.line.decode("utf-8", "replace").split("\t")
+
+    @property
+    def text(self) -> str:
+        return (BOM if self.has_bom else "") + self.line.decode("utf-8", "replace")
+
+    @property
+    def unknown(self) -> str | None:
+        """The first column that the report table lacks."""
+        return next((n for n in self.names if n not in FEED_COLUMNS), None)
+
 
-    Only a partial aggregate per split is shuffled, one row per file.
+def read_headers(spark: SparkSession, uris: list[str]) -> dict[str, Header]:
+    """The first line of each file; nothing beyond it is read.
+
+    Like the listing of the files this is work on file metadata, many files at a time, and no Spark job.
     """
-    first = lines.where(F.col("block_start") == 0).groupBy("uri").agg(
-        F.min_by("line", "line_id").alias("header"), F.min("line_id").alias("header_id")
-    )
-    return describe_headers(first)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def read(uri: str) -> Header:
+        path = jvm.org.apache.hadoop.fs.Path(uri)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            line = jvm.org.apache.hadoop.io.Text()
+            jvm.org.apache.hadoop.util.LineReader(stream).readLine(line)
+            data = bytes(line.copyBytes())
+        finally:
+            stream.close()
+        mark = BOM.encode()
+        return Header(data.removeprefix(mark), data.startswith(mark))
+
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return dict(zip(uris, pool.map(read, uris)))
 
 
 def header_names(header: F.Column) -> F.Column:
@@ -93,49 +138,39 @@ def header_names(header: F.Column) -> F.Column:
     return F.split(F.regexp_replace(header, "^" + BOM, ""), "\t", -1)
 
 
-def describe_headers(headers: DataFrame) -> DataFrame:
-    """Per file: the header's names, whether it has a byte-order mark, and each report column's position."""
-    names = header_names(F.col("header"))
-    known = F.array(*[F.lit(c) for c in FEED_COLUMNS])
-    return headers.select(
-        "uri",
-        "header",
-        "header_id",
-        F.get(F.array_except(names, known), F.lit(0)).alias("unknown_column"),
-        F.col("header").startswith(BOM).alias("has_bom"),
-        names.alias("names"),
-        (F.size(F.array_except(names, known)) == 0).alias("header_ok"),
-        *[(F.array_position(names, c) - 1).cast("int").alias(f"pos_{c}") for c in FEED_COLUMNS],
-    )
+def _is_header(header: Header) -> F.Column:
+    return (F.col("block_start") == 0) & (F.col("line").cast("binary") == F.lit(bytearray(header.line)))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFrame:
-    """Data lines of each file as report columns, matched by its header's names.
+def parse_lines(lines: DataFrame, header: Header, null_text: str | None = None) -> DataFrame:
+    """Lines of files that begin with ``header`` as report columns, matched by its names.
 
-    Only a file's first line is its header; later lines equal to it are data.  Empty cells
-    become null; other text, such as ``NULL`` or surrounding spaces, is kept.  ``fault_column``
-    and ``fault_cell`` give the first cell that does not fit its column's type, or the column
-    that the report table lacks (``header_ok`` is then false); ``line`` is the text of such rows.
-    ``vehicle_text`` is the vehicle's cell as it stands.
+    Empty cells become null, and so does ``null_text`` if given; other text, such as ``NULL`` or
+    surrounding spaces, is kept.  ``fault_column`` and ``fault_cell`` give the first cell that does not fit
+    its column's type, or the column that the report table lacks (``header_ok`` is then false); ``line`` is
+    the text of such rows.  ``vehicle_text`` is the vehicle's cell as it stands.  ``header_line`` marks the
+    header, and later lines of the same text: ``without_headers`` drops one of them for each file.
     """
-    side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
-    joined = lines.join(side, "uri", "inner").where(F.col("line_id") != F.col("header_id"))
-    cells = F.split(F.col("line"), "\t", -1)
-    fault = lambda name, cell: F.struct(name.alias("column"), cell.alias("cell"))
-    unknown = F.get(cells, (F.array_position("names", F.col("unknown_column")) - 1).cast("int"))
-    faults = [F.when(~F.col("header_ok"), fault(F.col("unknown_column"), unknown))]
+    cells, names, unknown = F.split(F.col("line"), "\t", -1), header.names, header.unknown
+    fault = lambda name, cell: F.struct(F.lit(name).alias("column"), cell.alias("cell"))
+
+    def cell(name: str) -> F.Column:
+        raw = F.get(cells, F.lit(names.index(name))) if name in names else F.lit(None).cast("string")
+        text = F.nullif(raw, F.lit(""))
+        return text if null_text is None else F.nullif(text, F.lit(null_text))
+
+    faults = [] if unknown is None else [fault(unknown, F.get(cells, F.lit(names.index(unknown))))]
     cols = []
     for c in FEED_COLUMNS:
-        raw = F.get(cells, F.col(f"pos_{c}"))
-        text = F.when(raw != "", raw)
-        if isinstance(FEED_TYPES[c], T.StringType):
-            cols.append(text.alias(c))
-        else:
-            value = text.try_cast(FEED_TYPES[c])
-            cols.append(value.alias(c))
-            faults.append(F.when(text.isNotNull() & value.isNull(), fault(F.lit(c), text)))
-    vehicle = F.nullif(F.get(cells, F.col("pos_vehicle_id")), F.lit(""))
-    parsed = joined.select(base_name(F.col("uri")).alias("file_name"), "uri", "header_ok", *cols, F.coalesce(*faults).alias("fault"), vehicle.alias("vehicle_text"), "line")
+        value = cell(c).try_cast(FEED_TYPES[c])
+        cols.append(value.alias(c))
+        if not isinstance(FEED_TYPES[c], T.StringType) and c in names:
+            faults.append(F.when(cell(c).isNotNull() & value.isNull(), fault(c, cell(c))))
+    none = F.lit(None).cast("struct<column:string,cell:string>")
+    parsed = lines.select(
+        base_name(F.col("uri")).alias("file_name"), "uri", F.lit(unknown is None).alias("header_ok"), *cols,
+        F.coalesce(*faults, none).alias("fault"), cell("vehicle_id").alias("vehicle_text"), "line", _is_header(header).alias("header_line"),
+    )
     return parsed.select(
         "file_name",
         "uri",
@@ -145,53 +180,59 @@ def parse_lines(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFrame
         F.col("fault.cell").alias("fault_cell"),
         "vehicle_text",
         F.when(F.col("fault").isNotNull(), F.col("line")).alias("line"),
+        "header_line",
     )
 
 
-def read_feed(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed data lines of the listed files, and their header descriptions.
+def by_header(headers: dict[str, Header], read: Callable[[list[str], Header], DataFrame]) -> DataFrame:
+    """The union of what ``read`` makes of the files that begin with each header line."""
+    alike: dict[bytes, list[str]] = {}
+    for uri, header in headers.items():
+        alike.setdefault(header.line, []).append(uri)
+    return reduce(DataFrame.unionByName, [read(uris, headers[uris[0]]) for uris in alike.values()])
 
-    ``files`` is a listing as ``discover_files`` returns it.  The listing is small (one
-    row per file) and is brought to the driver to name the paths to scan.
-    """
-    uris = [r["uri"] for r in files.select("uri").collect()]
+
+def without_headers(rows: DataFrame) -> DataFrame:
+    """Drop one row marked ``header_line`` for each file; further ones are data that look like the header."""
+    repeated = rows.where("header_line").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    data = repeated.select(*rows.columns, F.explode(F.expr("sequence(2, copies)"))).select(*rows.columns)
+    return rows.where("NOT header_line").unionByName(data).drop("header_line")
+
+
+def parse_files(spark: SparkSession, uris: list[str], null_text: str | None = None) -> DataFrame:
+    """The lines of all files as ``parse_lines`` gives them, header lines included and marked."""
     if not uris:
-        empty_lines = spark.createDataFrame(
-            [], "uri string, block_start bigint, line_id bigint, line string"
-        )
-        headers = describe_headers(spark.createDataFrame([], "uri string, header string, header_id bigint"))
-        return parse_lines(empty_lines, headers, 0), headers
-    lines = read_lines(spark, uris)
-    headers = read_headers(lines)
-    return parse_lines(lines, headers, len(uris)), headers
+        nothing = spark.createDataFrame([], "uri string, block_start bigint, line_id bigint, line string")
+        return parse_lines(nothing, Header("\t".join(FEED_COLUMNS).encode()), null_text)
+    return by_header(read_headers(spark, uris), lambda own, header: parse_lines(read_lines(spark, own), header, null_text))
 
 
-def header_cells(lines: DataFrame, headers: DataFrame, n_files: int) -> DataFrame:
+def header_cells(spark: SparkSession, headers: dict[str, Header]) -> DataFrame:
     """Every cell of every data line with its file, header position (1-based) and column name.
 
     Used to infer column types from the data; the cells are reduced per file and column
     right after, in the same stage.
     """
-    side = F.broadcast(headers) if n_files <= BROADCAST_FILE_LIMIT else headers
-    joined = lines.join(side, "uri", "inner").where(F.col("line_id") != F.col("header_id"))
-    cells = joined.select(
-        "uri", "names", F.posexplode(F.split(F.col("line"), "\t", -1)).alias("idx", "cell")
-    )
-    return cells.where(F.col("idx") < F.size("names")).select(
-        base_name(F.col("uri")).alias("file_name"),
+
+    def read(uris: list[str], header: Header) -> DataFrame:
+        lines = read_lines(spark, uris).select(base_name(F.col("uri")).alias("file_name"), "line", _is_header(header).alias("header_line"))
+        return without_headers(lines).select("file_name", F.lit(header.names).alias("names"), F.posexplode(F.split("line", "\t", -1)).alias("idx", "cell"))
+
+    return by_header(headers, read).where(F.col("idx") < F.size("names")).select(
+        "file_name",
         (F.col("idx") + 1).cast("int").alias("position"),
         F.get(F.col("names"), F.col("idx")).alias("column_name"),
         "cell",
     )
 
 
-def read_tsv(spark: SparkSession, root: str, landing: str = LANDING_DIR) -> DataFrame:
+def read_tsv(spark: SparkSession, root: str, landing: str = LANDING_DIR, null_text: str | None = None) -> DataFrame:
     """Rows of every listed daily file, typed and tagged with the file's base name.
 
-    Files whose header names a column the report table lacks add no row.
+    Files whose header names a column the report table lacks add no row.  Cells that hold ``null_text`` are null.
     """
-    rows, _ = read_feed(spark, discover_files(spark, root, landing))
-    return rows.where("header_ok").select("file_name", *FEED_COLUMNS)
+    uris = [r["uri"] for r in discover_files(spark, root, landing).select("uri").collect()]
+    return without_headers(parse_files(spark, uris, null_text).where("header_ok").select("file_name", *FEED_COLUMNS, "header_line"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -210,19 +251,3 @@ def number_lines(lines: DataFrame) -> DataFrame:
         (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
         "line",
     )
-
-
-def starts_with_bom(spark: SparkSession, uri: str) -> bool:
-    """Whether a file's first three bytes are a UTF-8 byte-order mark.
-
-    Hadoop's line reader drops that mark from a file's first line, so it is looked for
-    in the bytes themselves; only three bytes of the file are read.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(uri)
-    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
-    try:
-        head = [stream.read() for _ in range(3)]
-    finally:
-        stream.close()
-    return head == [0xEF, 0xBB, 0xBF]

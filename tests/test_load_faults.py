@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedload import session
+from feedload.operators import windows
 from feedload.operators.audit import load_metrics
 from feedload.operators.profile import feed_gaps
 from feedload.plans import batch_load, feed_profile, landing_checks
 from feedload.plans.batch_load import LoadTargets
 from feedload.schemas import REPORT_SCHEMA
 from feedload.sinks import tables as sinks
+from feedload.sources import landing
 from feedload.sources.archives import CorruptArchive, decode_lines
 from tests.landing_files import HEADER, local, report, write
 
@@ -36,8 +38,8 @@ def test_a_stored_row_without_a_date_keeps_its_key(spark, scratch):
     assert store.count() == 2 == store.select("time_received", "vehicle_id").distinct().count()
 
 
-def test_a_name_with_spaces_and_signs_loads(spark, scratch):
-    name = "2014-08-01.a b+c%20.txt"
+@pytest.mark.parametrize("name", ["2014-08-01.a b+c%20.txt", "2014-08-01.a[1]{b}*.txt"])
+def test_a_name_with_spaces_and_signs_loads(spark, scratch, name):
     write(f"{scratch}/landing", f"incoming/{name}", HEADER, [report("2014-08-01 10:00:00", 1)])
     assert (load(spark, scratch)[name]["rows_read"], load(spark, scratch)[name]["rows_written"]) == (1, 1)
 
@@ -55,6 +57,28 @@ def test_a_repeated_header_line_is_data_at_any_split_size(spark, scratch):
     assert counts == [202, 202]
 
 
+def test_headers_are_known_whatever_the_number_of_cores(spark, scratch):
+    for day in range(1, 21):
+        write(f"{scratch}/landing", f"incoming/2014-08-{day:02}.txt", HEADER, [report(f"2014-08-{day:02} 10:00:00", 1)])
+    key = "spark.sql.files.minPartitionNum"
+    rows = landing.read_tsv(spark, f"{scratch}/landing")
+    for partitions in ("1", "7", "40"):
+        spark.conf.set(key, partitions)
+        assert rows.select("*").where("vehicle_id = 1").count() == 20 == landing.read_tsv(spark, f"{scratch}/landing").count()
+    spark.conf.unset(key)
+
+
+def test_window_and_null_text_are_arguments(spark, scratch):
+    write(f"{scratch}/landing", "incoming/2014-08-01.txt", HEADER, [report("2014-08-01 06:00:00", 1), report("2014-08-02 05:59:59", 1), report("NULL", 1)])
+    found = load(spark, scratch, window=batch_load.Window(offset_hours=6), null_text="NULL")["2014-08-01.txt"]
+    assert (found["rows_read"], found["rows_written"]) == (3, 2)
+    assert [r["reason"] for r in sinks.read_rejects(spark, f"{scratch}/rejects").collect()] == ["null_time"]
+    stored = sinks.read_store(spark, f"{scratch}/store")
+    assert stored.where("next_scheduled_stop_distance IS NULL").count() == 2
+    wins = windows.service_windows(spark.createDataFrame([("2014-08-01.txt",)], "file_name string"), 6)
+    assert windows.window_counts(stored, wins).first()["rows_written"] == 2
+
+
 def test_refused_lines_keep_their_text(spark, scratch):
     write(f"{scratch}/landing", "incoming/2014-08-01.txt", HEADER, [report("2014-08-01 10:00:00", "12x"), report("2014-08-01 10:00:01", 1, latitude="bad"), report("2014-08-01 10:00:02", 1)])
     write(f"{scratch}/landing", "incoming/2014-08-02.txt", [*HEADER, "crew"], [report("2014-08-02 10:00:00", 7, crew="A")])
