@@ -98,7 +98,7 @@ _TRIP_ROWS = r"""
 timed AS (
   SELECT *, CASE WHEN regexp_matches(time_received, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                  THEN try_strptime(time_received, '%Y-%m-%d %H:%M:%S') END AS t,
-         nullif(upper(regexp_replace(inferred_route_id, '^[ \t ]+|[ \t ]+$', '', 'g')), '') AS route
+         nullif(upper(regexp_replace(inferred_route_id, '^[ \t\x{00A0}]+|[ \t\x{00A0}]+$', '', 'g')), '') AS route
   FROM stored_positions
   WHERE upper(regexp_replace(inferred_phase, '^\s+|\s+$', '', 'g')) = 'IN_PROGRESS' AND inferred_trip_id <> 'NULL'
 ),

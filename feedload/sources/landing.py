@@ -150,6 +150,7 @@ def parse_lines(lines: DataFrame, header: Header, null_text: str | None = None)
     its column's type, or the column that the report table lacks (``header_ok`` is then false); ``line`` is
     the text of such rows.  ``vehicle_text`` is the vehicle's cell as it stands.  ``header_line`` marks the
     header, and later lines of the same text: ``without_headers`` drops one of them for each file.
+    ``arrived_at`` is kept where ``lines`` has it.
     """
     cells, names, unknown = F.split(F.col("line"), "\t", -1), header.names, header.unknown
     fault = lambda name, cell: F.struct(F.lit(name).alias("column"), cell.alias("cell"))
@@ -167,9 +168,10 @@ def parse_lines(lines: DataFrame, header: Header, null_text: str | None = None)
         if not isinstance(FEED_TYPES[c], T.StringType) and c in names:
             faults.append(F.when(cell(c).isNotNull() & value.isNull(), fault(c, cell(c))))
     none = F.lit(None).cast("struct<column:string,cell:string>")
+    arrived = [c for c in lines.columns if c == "arrived_at"]
     parsed = lines.select(
         base_name(F.col("uri")).alias("file_name"), "uri", F.lit(unknown is None).alias("header_ok"), *cols,
-        F.coalesce(*faults, none).alias("fault"), cell("vehicle_id").alias("vehicle_text"), "line", _is_header(header).alias("header_line"),
+        F.coalesce(*faults, none).alias("fault"), cell("vehicle_id").alias("vehicle_text"), "line", _is_header(header).alias("header_line"), *arrived,
     )
     return parsed.select(
         "file_name",
@@ -181,6 +183,7 @@ def parse_lines(lines: DataFrame, header: Header, null_text: str | None = None)
         "vehicle_text",
         F.when(F.col("fault").isNotNull(), F.col("line")).alias("line"),
         "header_line",
+        *arrived,
     )
 
 
