@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedload.functions.names import day_of_file_name
 from feedload.functions.times import (
     home_file,
-    parse_report_time,
     report_hour,
     service_day,
     time_text,
