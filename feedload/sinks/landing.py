@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from feedload import session
 from feedload.schemas import LANDING_DIR
 
+# How Spark names the folder of rows without a value in the partition column.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def land_files(
     lines: DataFrame,
@@ -30,35 +33,62 @@ def land_files(
     lines together.  Landing a name again replaces the earlier file in one atomic rename,
     so a reader sees the old text or the new one, whole.  Returns the names.
     """
+    return land_whole_files(lines.withColumn("failure", F.lit(None).cast("string")), root, landing, grouped)[0]
+
+
+def land_whole_files(
+    lines: DataFrame,
+    root: str,
+    landing: str = LANDING_DIR,
+    grouped: bool = False,
+    fatal: tuple[str, ...] = (),
+) -> tuple[list[str], dict[str, str]]:
+    """Land files as ``land_files`` does, but for those with a row that has a ``failure``.
+
+    Such a file isn't whole.  Returns the names landed, and each failed name with its failure.  A failure
+    listed in ``fatal`` raises an error with the text of its ``line``, and then no file is landed.
+    """
     spark: SparkSession = lines.sparkSession
     staging = f"{root.rstrip('/')}/.staging-{uuid.uuid4().hex[:12]}"
     ordered = lines if grouped else lines.repartition("file_name")
     (
-        ordered.sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+        ordered.sortWithinPartitions("failure", "file_name", "line_no")
+        .select("failure", "file_name", "line")
+        .write.partitionBy("failure", "file_name")
         .text(staging)
     )
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = base.getFileSystem(conf)
-    target_dir = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{landing.strip('/')}")
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(conf)
+    written: dict[str | None, dict] = {}
+    for kind in _values(fs, path(staging), "failure"):
+        failure = None if kind[0] == NO_VALUE else kind[0]
+        written[failure] = dict(_values(fs, kind[1], "file_name"))
+    whole = written.pop(None, {})
+    failed = {name: failure for failure, names in written.items() for name in names}
+    stop = [f for f in written if f in fatal]
+    if stop:
+        texts = spark.read.text([f"{staging}/failure={f}/*" for f in stop]).limit(20).collect()
+        session.remove_own_folder(spark, staging)
+        raise RuntimeError("; ".join(r["value"] for r in texts))
+    target_dir = path(f"{root.rstrip('/')}/{landing.strip('/')}")
     fs.mkdirs(target_dir)
-    landed = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("file_name="):
-            continue
-        file_name = _unescape(name[len("file_name="):])
-        parts = [p.getPath() for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"{file_name}: expected one written part, found {len(parts)}; land with grouped=False")
-        target = jvm.org.apache.hadoop.fs.Path(target_dir, file_name)
-        _replace(spark, parts[0], target)
-        landed.append(file_name)
+    landed = sorted(set(whole) - set(failed))
+    parts = {n: [p.getPath() for p in fs.listStatus(whole[n]) if p.getPath().getName().startswith("part-")] for n in landed}
+    for name, found in parts.items():
+        if len(found) != 1:
+            raise RuntimeError(f"{name}: expected one written part, found {len(found)}; land with grouped=False")
+    for name, (part,) in parts.items():
+        _replace(spark, part, path(target_dir, name))
     session.remove_own_folder(spark, staging)
-    return sorted(landed)
+    return landed, failed
+
+
+def _values(fs, folder, column: str) -> list[tuple]:
+    """The values of a partition column below ``folder``, each with its own folder."""
+    found = [(status.getPath().getName(), status.getPath()) for status in fs.listStatus(folder)]
+    return [(_unescape(name[len(column) + 1 :]), at) for name, at in found if name.startswith(f"{column}=")]
 
 
 def _replace(spark: SparkSession, src, dst) -> None:

@@ -78,6 +78,15 @@ def discover_files(spark: SparkSession, root: str, landing: str = LANDING_DIR, p
     )
 
 
+def names_below(spark: SparkSession, root: str, landing: str = LANDING_DIR) -> DataFrame:
+    """``file_name`` of every file in ``root/landing`` and its subfolders, empty files included."""
+    folder = f"{literal_path(qualified(spark, root))}/{literal_path(landing.strip('/'))}"
+    if not _glob_matches(spark, folder):
+        return spark.createDataFrame([], "file_name string")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listing.select(base_name(F.col("path")).alias("file_name")).distinct()
+
+
 def read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Every line of the given files with its file, the start of its split and a scan-order id."""
     return spark.read.text([literal_path(u) for u in uris]).select(
@@ -138,7 +147,8 @@ def header_names(header: F.Column) -> F.Column:
     return F.split(F.regexp_replace(header, "^" + BOM, ""), "\t", -1)
 
 
-def _is_header(header: Header) -> F.Column:
+def is_header(header: Header) -> F.Column:
+    """Whether a line of ``read_lines`` reads like the header; only one such line of each file is it."""
     return (F.col("block_start") == 0) & (F.col("line").cast("binary") == F.lit(bytearray(header.line)))
 
 
@@ -171,7 +181,7 @@ def parse_lines(lines: DataFrame, header: Header, null_text: str | None = None)
     arrived = [c for c in lines.columns if c == "arrived_at"]
     parsed = lines.select(
         base_name(F.col("uri")).alias("file_name"), "uri", F.lit(unknown is None).alias("header_ok"), *cols,
-        F.coalesce(*faults, none).alias("fault"), cell("vehicle_id").alias("vehicle_text"), "line", _is_header(header).alias("header_line"), *arrived,
+        F.coalesce(*faults, none).alias("fault"), cell("vehicle_id").alias("vehicle_text"), "line", is_header(header).alias("header_line"), *arrived,
     )
     return parsed.select(
         "file_name",
@@ -218,7 +228,7 @@ def header_cells(spark: SparkSession, headers: dict[str, Header]) -> DataFrame:
     """
 
     def read(uris: list[str], header: Header) -> DataFrame:
-        lines = read_lines(spark, uris).select(base_name(F.col("uri")).alias("file_name"), "line", _is_header(header).alias("header_line"))
+        lines = read_lines(spark, uris).select(base_name(F.col("uri")).alias("file_name"), "line", is_header(header).alias("header_line"))
         return without_headers(lines).select("file_name", F.lit(header.names).alias("names"), F.posexplode(F.split("line", "\t", -1)).alias("idx", "cell"))
 
     return by_header(headers, read).where(F.col("idx") < F.size("names")).select(

@@ -16,7 +16,7 @@ from feedload.plans.batch_load import LoadTargets
 from feedload.schemas import REPORT_SCHEMA
 from feedload.sinks import tables as sinks
 from feedload.sources import landing
-from feedload.sources.archives import CorruptArchive, decode_lines
+from feedload.sources.archives import CorruptArchive, decode_lines, pieces_of
 from tests.landing_files import HEADER, local, report, write
 
 
@@ -127,10 +127,10 @@ def test_archives_of_several_streams_decode_in_full():
     text = "\n".join(lines).encode()
     cut = len(text) // 3
     archive = lzma.compress(text[:cut]) + b"\0" * 8 + lzma.compress(text[cut:]) + lzma.compress(b"")
-    assert list(decode_lines("a", archive)) == list(enumerate(lines, 1))
+    assert list(decode_lines("a", pieces_of(archive))) == list(enumerate(lines, 1))
     for broken in (archive + b"garbage", archive[:-20], b"", b"no archive"):
         with pytest.raises(CorruptArchive, match="archive a"):
-            list(decode_lines("a", broken))
+            list(decode_lines("a", pieces_of(broken)))
 
 
 @pytest.fixture()
