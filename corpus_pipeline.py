@@ -1,14 +1,17 @@
 """A corpus made ready for training: five stages from raw documents to token ids.
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before left and ``sf_dir`` the
-folder of tables, and returns a table.  All but the last return the columns of the documents.
+folder of tables, and returns a table.  All but the last return the columns of the documents, further
+columns unchanged, whatever their names.  A null or empty text is a document like any other.  Of rows that
+share a ``doc_id`` one is kept.  No documents give no rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedload.llm import byte_pairs, near_duplicates, personal_data, quality_classifier, source_mixing
 from feedload.llm.staging import staged
@@ -17,10 +20,17 @@ from feedload.llm.staging import staged
 SIMILARITY = 80
 
 
+def apart(docs: DataFrame, made: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns named like those a stage makes set apart, and how to select all of them again."""
+    own = {c: f"own {c}" for c in docs.columns if c.lower() in made}
+    return docs.withColumnsRenamed(own), [F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, takes for good."""
+    docs, columns = apart(docs, quality_classifier.VERDICT.names)
     scored = quality_classifier.score_quality(docs, quality_classifier.trained_classifier(spark, sf_dir))
-    return scored.where("predicted = 1").select(*docs.columns)
+    return scored.where("predicted = 1").select(*columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +45,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights, in random order."""
-    return source_mixing.mix_sources(docs, source_mixing.repetition_rates(docs)).select(*docs.columns)
+    docs, columns = apart(docs, ["copy"])
+    return source_mixing.mix_sources(docs, source_mixing.repetition_rates(docs)).select(*columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
