@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 4096
 ROW_BITS = 12
 
+# Spans of more bytes than this are hashed one by one.  Polynomials modulo 2**64 have equal values for some
+# regular texts of 512 letters and more, whatever the base.
+LONG_SPAN = 256
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -115,7 +120,11 @@ class TextPiece:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each span; equal bytes hash alike wherever they stand."""
-        return mix((self._prefix[ends] - self._prefix[starts]) * _power_tables(len(self.data))[1][starts])
+        hashes = mix((self._prefix[ends] - self._prefix[starts]) * _power_tables(len(self.data))[1][starts])
+        long, data = np.flatnonzero(ends - starts > LONG_SPAN), memoryview(self.data)
+        for k, start, end in zip(long.tolist(), starts[long].tolist(), ends[long].tolist()):
+            hashes[k] = int.from_bytes(blake2b(data[start:end], digest_size=8).digest(), "little")
+        return hashes
 
     @cached_property
     def word_hashes(self) -> np.ndarray:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from feedload.llm import byte_pairs, language_id, personal_data
+from feedload.llm import byte_pairs, language_id, near_duplicates, personal_data
+from feedload.llm.text_arrays import TextPiece
 from tests.llm.rows import documents, no_documents, odd_documents
 
 
@@ -30,6 +31,26 @@ def test_tokens_equal_those_of_the_library(spark, ranks):
         assert bytes(decoded) == (text or "").encode()
 
 
+def twins(length):
+    """Two different words of a and b, made up so that polynomial hashes modulo 2**64 take them for one."""
+    bits = [bin(k).count("1") % 2 for k in range(length)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+@pytest.mark.parametrize("length", [512, 1024, 2048, 4096])
+def test_long_regular_words_are_told_apart(spark, ranks, length):
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    one, two = twins(length)
+    docs = documents(spark, [one, two, f"{one}\n{two}\n{one}"]).where("doc_id IS NOT NULL")
+    for text, ids in byte_pairs.encode_texts(docs, ranks).select("text", "token_ids").collect():
+        assert ids == library.encode_ordinary(text)
+    groups = near_duplicates.near_duplicate_groups(docs.where("doc_id < 2")).select("doc_id", "component_id").collect()
+    assert all(r["doc_id"] == r["component_id"] for r in groups)
+    arrays = np.frombuffer(f"{one}\n{two}\n{one}".encode(), np.uint8)
+    hashes = TextPiece(arrays, np.array([0, len(arrays)])).word_hashes
+    assert hashes[0] == hashes[2] != hashes[1]
+
+
 def test_tokens_of_an_empty_table(spark, ranks):
     assert byte_pairs.decode_tokens(byte_pairs.encode_texts(no_documents(spark), ranks), ranks).count() == 0
 
