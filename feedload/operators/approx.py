@@ -7,8 +7,6 @@ ever gathered in one task, however large a day or an hour grows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,25 +73,15 @@ def approx_gap_quantiles(gaps: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def sample_rows_per_file(rows: DataFrame, k: int = 50, seed: int = 7) -> DataFrame:
     """A uniform sample without replacement of ``min(k, n)`` rows from each file.
 
-    Each row draws a uniform number; the sample of a file is its ``k`` smallest draws.
-    To avoid ranking whole files, rows first pass a per-file threshold chosen so that
-    comfortably more than ``k`` rows survive; only survivors are ranked.  A file left with
-    fewer than ``k`` survivors is ranked again in full, so the count is always exact.
+    Every row draws a number, and the ``k`` smallest draws of a file are its sample.  The number is a hash of the
+    seed, the row's content and its place among equal rows, so a seed gives the same sample however the rows
+    are split over tasks.  Only hashes are shuffled, and each task passes on no more than ``k`` of a file.
     """
-    drawn = rows.withColumn("_u", F.rand(seed))
-    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    margin = k + 6 * math.sqrt(k) + 20
-    limits = counts.select("file_name", "_n", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")).alias("_p"))
-    joined = drawn.join(F.broadcast(limits), "file_name")
-    survivors = joined.where(F.col("_u") < F.col("_p"))
-    order = Window.partitionBy("file_name").orderBy("_u")
-    ranked = survivors.withColumn("_r", F.row_number().over(order))
-    short = ranked.groupBy("file_name", "_n").agg(F.count(F.lit(1)).alias("_s")).where(
-        F.col("_s") < F.least(F.col("_n"), F.lit(k))
-    )
-    refill = (
-        joined.join(short.select("file_name"), "file_name", "left_semi")
-        .withColumn("_r", F.row_number().over(order))
-    )
-    kept = ranked.join(short.select("file_name"), "file_name", "left_anti").unionByName(refill)
-    return kept.where(F.col("_r") <= k).select("file_name", *FEED_COLUMNS)
+    hashed = rows.select("file_name", *FEED_COLUMNS, F.xxhash64(F.lit(seed), "file_name", *FEED_COLUMNS).alias("_content"))
+    equal = hashed.groupBy("file_name", "_content").agg(F.count(F.lit(1)).alias("_n"))
+    draws = equal.select("file_name", "_content", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    order = Window.partitionBy("file_name").orderBy(F.xxhash64("_content", "_copy"), "_content", "_copy")
+    drawn = draws.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    taken = drawn.groupBy("file_name", "_content").agg(F.count(F.lit(1)).cast("int").alias("_taken"))
+    found = hashed.join(taken, ["file_name", "_content"]).select("file_name", *FEED_COLUMNS, "_taken").distinct()
+    return found.select("file_name", *FEED_COLUMNS, F.explode(F.sequence(F.lit(1), "_taken"))).drop("col")

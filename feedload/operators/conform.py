@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedload.functions.names import day_of_file_name
 from feedload.functions.times import parse_report_time
-from feedload.schemas import FAULT_COLUMNS, FEED_COLUMNS, FEED_TYPES
+from feedload.schemas import FEED_COLUMNS, FEED_TYPES, REJECT_TEXTS
 
 
 def with_types(rows: DataFrame) -> DataFrame:
@@ -114,7 +114,23 @@ def refused_rows(conformed: DataFrame, invalid_names: list[str] | None = None) -
     else:
         bad_name = F.col("file_name").isin(invalid_names)
     reason = F.when(bad_name, F.lit("invalid_name")).otherwise(F.col("reject_reason"))
-    faults = [F.col(c) if c in conformed.columns else F.lit(None).cast("string").alias(c) for c in FAULT_COLUMNS]
+    faults = [F.col(c) if c in conformed.columns else F.lit(None).cast("string").alias(c) for c in REJECT_TEXTS]
     return conformed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "file_name", "reason", *FEED_COLUMNS, *faults
     )
+
+
+def explain_refusals(rejects: DataFrame) -> DataFrame:
+    """For each line in the reject table the column and the cell that caused its refusal, and its key as text.
+
+    Both are null where no single cell is at fault: for file names without a day, and for missing keys.
+    """
+    by_cell, by_time = F.col("reason").isin("bad_header", "bad_value"), F.col("reason") == "bad_time"
+    return rejects.select(
+        "file_name",
+        "reason",
+        F.when(by_cell, F.col("fault_column")).when(by_time, "time_received").alias("column_name"),
+        F.when(by_cell, F.col("fault_cell")).when(by_time, F.col("time_received")).alias("cell"),
+        F.nullif("time_received", F.lit("")).alias("time_received"),
+        F.coalesce("vehicle_text", F.col("vehicle_id").cast("string")).alias("vehicle_id"),
+    )

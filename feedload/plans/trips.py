@@ -94,7 +94,7 @@ def slow_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.withColumn("speed_kmh", F.try_divide(3.6 * F.col("metres"), "seconds"))
 
 
-_TRIP_ROWS = r"""
+TRIP_ROWS = r"""
 timed AS (
   SELECT *, CASE WHEN regexp_matches(time_received, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                  THEN try_strptime(time_received, '%Y-%m-%d %H:%M:%S') END AS t,
@@ -109,7 +109,7 @@ s AS (
 )"""
 
 BUILD_TRIPS_SQL = f"""
-WITH {_TRIP_ROWS},
+WITH {TRIP_ROWS},
 n AS (SELECT service_day, vehicle_id, inferred_trip_id, route, count(*) AS n FROM r WHERE route IS NOT NULL GROUP BY ALL),
 top AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY service_day, vehicle_id, inferred_trip_id ORDER BY n DESC, route) = 1),
 g AS (
@@ -125,7 +125,7 @@ FROM g LEFT JOIN top USING (service_day, vehicle_id, inferred_trip_id)
 """
 
 STOP_HEADWAYS_SQL = f"""
-WITH {_TRIP_ROWS},
+WITH {TRIP_ROWS},
 p AS (
   SELECT *, max(t) OVER (PARTITION BY service_day, vehicle_id, inferred_trip_id) AS trip_end FROM s
   QUALIFY row_number() OVER (PARTITION BY service_day, vehicle_id, inferred_trip_id, stop_id ORDER BY t DESC) = 1
@@ -136,7 +136,7 @@ FROM p WHERE t < trip_end
 """
 
 SLOW_SEGMENTS_SQL = f"""
-WITH {_TRIP_ROWS},
+WITH {TRIP_ROWS},
 l AS (
   SELECT route, direction_id, stop_id, CAST(hour(t) AS INT) AS hour,
          greatest(lead(distance_along_trip) OVER w - distance_along_trip, 0) AS metres, date_diff('second', t, lead(t) OVER w) AS seconds

@@ -85,3 +85,6 @@ MAX_ATTEMPTS = 5
 
 # What is wrong with a refused line, as text: the column at fault, its cell, and the whole line.
 FAULT_COLUMNS = ["fault_column", "fault_cell", "line"]
+
+# What the reject table of reports keeps as text besides the report's columns.
+REJECT_TEXTS = [*FAULT_COLUMNS, "vehicle_text"]

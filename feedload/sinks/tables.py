@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 from feedload import session
 from feedload.functions.times import clock_time
 from feedload.operators.audit import number_audit_rows
-from feedload.schemas import AUDIT_SCHEMA, FAULT_COLUMNS, FEED_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from feedload.schemas import AUDIT_SCHEMA, FEED_COLUMNS, REJECT_TEXTS, REPORT_COLUMNS, REPORT_SCHEMA
 
 REJECT_SCHEMA = T.StructType(
     [T.StructField("run_date", T.TimestampNTZType()), T.StructField("file_name", T.StringType()),
      T.StructField("reason", T.StringType())]
     + [T.StructField(c, REPORT_SCHEMA[c].dataType) for c in FEED_COLUMNS]
-    + [T.StructField(c, T.StringType()) for c in FAULT_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in REJECT_TEXTS]
 )
 
 
@@ -86,7 +86,7 @@ def append_audit_rows(spark: SparkSession, rows: list[tuple], path: str, start:
 def append_rejects(rejects: DataFrame, path: str, run_date: dt.datetime) -> None:
     """Append refused rows with their reason and the run that refused them."""
     rejects.select(
-        clock_time(run_date).alias("run_date"), "file_name", "reason", *FEED_COLUMNS, *FAULT_COLUMNS
+        clock_time(run_date).alias("run_date"), "file_name", "reason", *FEED_COLUMNS, *REJECT_TEXTS
     ).write.mode("append").parquet(path)
 
 
@@ -97,7 +97,7 @@ def replace_epoch_rejects(rejects: DataFrame, path: str, run_date: dt.datetime,
         "file_name",
         "reason",
         *FEED_COLUMNS,
-        *FAULT_COLUMNS,
+        *REJECT_TEXTS,
     ).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
