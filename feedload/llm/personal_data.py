@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\W_]+|\s+|[\W_]")
 _DIGITS = re.compile(r"[0-9]")
+_NINES = str.maketrans("012345678", "9" * 9)
 
 Span = tuple[int, int, int]  # start, end, number of the kind
 
@@ -128,11 +131,24 @@ def checked(text: str) -> str:
     return "ip" if len(parts) == 4 and all(re.fullmatch("[0-9]{1,3}", p) and int(p) <= 255 for p in parts) else "none"
 
 
-def span_features(tokens: list[str], i: int, j: int) -> list[str] | None:
-    """What describes tokens i to j - 1 as one span; None if they can't be personal data."""
-    if not (tokens[i][0].isalnum() or tokens[i] == "+") or not tokens[j - 1][-1].isalnum():
-        return None
-    text = "".join(tokens[i:j])
+def token_ends(passage: str) -> array:
+    """Where tokens end: runs of letters and digits, runs of white space, and single signs; the first entry is 0."""
+    return array("q", [0, *(m.end() for m in _TOKEN.finditer(passage))])
+
+
+def surroundings(passage: str, start: int, end: int) -> tuple[str, str]:
+    """What stands right before and right after a span."""
+    last, next_two = passage[start - 1 : start], passage[end : end + 2]
+    after = "word" if last.isalnum() else "sign" if last and last in ".-+_%@" else "gap"
+    before = "word" if next_two[:1].isalnum() else "joined" if next_two[:1] in tuple(".-@") and next_two[1:].isalnum() else "gap"
+    return after, before
+
+
+def span_features(text: str, check: str, after: str, before: str) -> list[str] | None:
+    """What describes a span of tokens; None if it can't be personal data.
+
+    Which digits it holds matters to ``check`` alone.
+    """
     digits, marks = len(_DIGITS.findall(text)), text.count("@")
     if marks > 1 or (not marks and digits < MIN_DIGITS):
         return None
@@ -142,74 +158,96 @@ def span_features(tokens: list[str], i: int, j: int) -> list[str] | None:
         f"digits {min(digits, 20) if not marks else 'free'}",
         f"at {marks}",
         f"plus {text[0] == '+'}",
-        f"check {checked(text)}",
+        f"check {check}",
         f"letters {any(c.isalpha() for c in text)}",
         f"dots {min(text.count('.'), 4)}",
         f"groups {min(len(groups), 6) if not marks else 'free'}",
         f"longest {min(max(groups, default=0), 12) if not marks else 'free'}",
-        f"after {'word' if i and tokens[i - 1][-1].isalnum() else 'sign' if i and tokens[i - 1] in '.-+_%@' else 'gap'}",
-        f"before {'word' if j < len(tokens) and tokens[j][0].isalnum() else 'joined' if j + 1 < len(tokens) and tokens[j] in '.-@' and tokens[j + 1][0].isalnum() else 'gap'}",
+        f"after {after}",
+        f"before {before}",
         f"inner space {' ' in text}",
     ]
 
 
+def candidates(passage: str, ends: array, j: int) -> Iterator[tuple[int, tuple[str, str, str, str]]]:
+    """Spans that end with token j: their first token, and what ``span_features`` takes, every digit a 9."""
+    end = ends[j]
+    if passage[end - 1].isalnum():
+        for i in range(max(0, j - MAX_TOKENS), j):
+            start = ends[i]
+            if passage[start].isalnum() or passage[start] == "+":
+                text = passage[start:end]
+                yield i, (text.translate(_NINES), checked(text), *surroundings(passage, start, end))
+
+
 @dataclass
 class SpanModel:
     """Weights of (kind, feature) for whole spans and of (kind, kind) for neighbours; ordinary tokens score 0."""
 
     weights: dict[tuple, float] = field(default_factory=dict)
 
-    def _spans(self, tokens: list[str]) -> list[list[tuple[int, int, list[tuple]]]]:
-        """For each end: start, kind and features of every candidate.  Cards and IP addresses must pass their check."""
-        ending: list[list[tuple[int, int, list[tuple]]]] = [[] for _ in range(len(tokens) + 1)]
-        for i in range(len(tokens)):
-            for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-                if features := span_features(tokens, i, j):
-                    passed = checked("".join(tokens[i:j]))
-                    kinds = [k for k, name in enumerate(KINDS) if name in ("email", "phone", passed)]
-                    ending[j] += [(i, kind, [(kind, f) for f in features]) for kind in kinds]
-        return ending
+    def _kinds(self, text: str, check: str, after: str, before: str) -> list[tuple[int, list[tuple]]]:
+        """Every kind that a candidate may be, with its features.  Cards and IP addresses must pass their check."""
+        features = span_features(text, check, after, before)
+        kinds = [k for k, name in enumerate(KINDS) if name in ("email", "phone", check)] if features else []
+        return [(kind, [(kind, f) for f in features]) for kind in kinds]
 
     def _score(self, features: list[tuple]) -> float:
         return sum(self.weights.get(f, 0.0) for f in features)
 
-    def decode(self, passage: str) -> list[Span]:
-        """The best segmentation of a passage into spans and ordinary tokens."""
+    def gains(self, text: str, check: str, after: str, before: str) -> list[tuple[int, float]]:
+        """The kinds for which a candidate beats ordinary text, and by how much."""
+        scores = [(kind, self._score(features) - CAUTION) for kind, features in self._kinds(text, check, after, before)]
+        return [(kind, own) for kind, own in scores if own > 0]
+
+    def decode(self, passage: str, gains: Callable[..., list[tuple[int, float]]] | None = None) -> list[Span]:
+        """The best segmentation of a passage into spans and ordinary tokens.
+
+        Works through the tokens in a window as long as the longest span.  Beyond it a few bytes for each
+        token remember where the best segments came from, so passages may be very long.  ``gains`` may be a cached
+        form of the model's own.
+        """
         if not self.weights:
             return []
-        tokens = _TOKEN.findall(passage)
-        ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).tolist()
+        ends = token_ends(passage)
+        gains = gains or self.gains
         # The state is the kind of the last segment; -1 is ordinary text.
-        best: list[dict[int, tuple[float, int, int]]] = [{-1: (0.0, 0, -1)}]
-        for j, candidates in enumerate(self._spans(tokens)[1:], 1):
-            score, state = max((s, k) for k, (s, _, _) in best[j - 1].items())
-            here = {-1: (score, j - 1, state)}
-            for i, kind, features in candidates:
-                own = self._score(features) - CAUTION
-                if own > 0:
-                    score, state = max((s + self.weights.get((k, kind), 0.0), k) for k, (s, _, _) in best[i].items())
-                    if score + own > here.get(kind, (-math.inf,))[0]:
-                        here[kind] = (score + own, i, state)
-            best.append(here)
-        found, j = [], len(tokens)
-        state = max((s, k) for k, (s, _, _) in best[j].items())[1]
+        states, window = len(KINDS) + 1, MAX_TOKENS + 1
+        lengths, befores = (array("b", bytes(states * len(ends))) for _ in range(2))
+        best: list[dict[int, float]] = [{-1: 0.0} for _ in range(window)]
+        for j in range(1, len(ends)):
+            score, state = max((s, k) for k, s in best[(j - 1) % window].items())
+            here = {-1: score}
+            lengths[j * states], befores[j * states] = 1, state
+            for i, described in candidates(passage, ends, j):
+                for kind, own in gains(*described):
+                    score, state = max((s + self.weights.get((k, kind), 0.0), k) for k, s in best[i % window].items())
+                    if score + own > here.get(kind, -math.inf):
+                        here[kind] = score + own
+                        lengths[j * states + kind + 1], befores[j * states + kind + 1] = j - i, state
+            best[j % window] = here
+        found, j = [], len(ends) - 1
+        state = max((s, k) for k, s in best[j % window].items())[1]
         while j:
-            _, i, before = best[j][state]
+            at = j * states + state + 1
+            i = j - lengths[at]
             if state >= 0:
                 found.append((ends[i], ends[j], state))
-            j, state = i, before
+            j, state = i, befores[at]
         return found[::-1]
 
     def learn(self, passage: str, truth: set[Span], rate: float, seen: dict[tuple, float]) -> None:
         """One AdaGrad step on the log likelihood of the true segmentation, by forward and backward sums."""
-        tokens = _TOKEN.findall(passage)
-        ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).tolist()
-        candidates = self._spans(tokens)
+        ends = token_ends(passage)
+        n = len(ends) - 1
         states = range(-1, len(KINDS))
-        edges = [[(j - 1, -1, [])] + candidates[j] for j in range(1, len(tokens) + 1)]
+        edges = [
+            [(j - 1, -1, [])] + [(i, kind, features) for i, described in candidates(passage, ends, j) for kind, features in self._kinds(*described)]
+            for j in range(1, n + 1)
+        ]
         link = {(a, b): 0.0 if b < 0 else self.weights.get((a, b), 0.0) for a in states for b in states}
         scores = [[self._score(f) for _, _, f in at] for at in edges]
-        forward = [dict.fromkeys(states, -math.inf) for _ in range(len(tokens) + 1)]
+        forward = [dict.fromkeys(states, -math.inf) for _ in range(n + 1)]
         forward[0][-1] = 0.0
         enter = [[] for _ in edges]
         for j, at in enumerate(edges, 1):
@@ -220,11 +258,11 @@ class SpanModel:
                 parts[kind].append(into + score)
             for kind, x in parts.items():
                 forward[j][kind] = _log_sum(x)
-        backward = [dict.fromkeys(states, -math.inf) for _ in range(len(tokens) + 1)]
+        backward = [dict.fromkeys(states, -math.inf) for _ in range(n + 1)]
         backward[-1] = dict.fromkeys(states, 0.0)
         leaving = defaultdict(list)
-        for j in range(len(tokens), 0, -1):
-            if j < len(tokens):
+        for j in range(n, 0, -1):
+            if j < n:
                 backward[j] = {k: _log_sum([link[k, kind] + x for kind, x in leaving[j]]) for k in states}
             for (i, kind, _), score in zip(edges[j - 1], scores[j - 1]):
                 leaving[i].append((kind, score + backward[j][kind]))
@@ -285,15 +323,19 @@ class SpanFinder:
 
     def __init__(self, model: SpanModel):
         self.model = model
+        self.gains = lru_cache(1 << 15)(model.gains)
 
     def spans(self, passage: str) -> list[tuple[int, int, int, bool]]:
         """Start, end, kind and whether a rule found it, by start and kind."""
         certain, _ = rule_spans(passage)
-        rest = passage
+        gaps, done, taken = [], 0, bytearray(len(passage))
         for start, end, _ in certain:
-            rest = rest[:start] + " " * (end - start) + rest[end:]
-        more = self.model.decode(passage) if "@" in rest or len(_DIGITS.findall(rest)) >= MIN_DIGITS else []
-        more = [s for s in more if all(s[1] <= a or s[0] >= b for a, b, _ in certain)]
+            gaps.append(passage[done:start])
+            done = max(done, end)
+            taken[start:end] = b"\x01" * (end - start)
+        rest = " ".join([*gaps, passage[done:]])
+        more = self.model.decode(passage, self.gains) if "@" in rest or len(_DIGITS.findall(rest)) >= MIN_DIGITS else []
+        more = [s for s in more if 1 not in taken[s[0] : s[1]]]
         return sorted([(*s, True) for s in certain] + [(*s, False) for s in more], key=lambda s: (s[0], s[2]))
 
     def in_texts(self, texts: TextPiece) -> list[list[tuple[int, int, int, bool]]]:

@@ -48,16 +48,16 @@ def validator_verdict(revisit: Column, original: Column) -> Column:
 
 
 def latest_earlier(captures: DataFrame, slices: int = TIME_SLICES) -> DataFrame:
-    """For each revisit the record_id of the latest earlier full response for its page: columns record_id, original_id.
+    """For each revisit the record_id of the latest earlier full response for its page, as ``original_id``.
 
-    ``captures`` has record_id, page, captured_at and full.  Each page's history is searched slice by slice
+    ``captures`` has record_id, page, captured_at and full; the first three come back, repeated rows once.  Each page's history is searched slice by slice
     of time; what the earlier slices hold comes in as one row for each slice.  Of full responses at one time
     the larger record_id counts; one at the revisit's own time isn't earlier.
     """
     seconds = F.unix_micros(F.col("captured_at").cast("timestamp"))
     span = captures.agg(F.min(seconds), F.max(seconds)).first()
     width = max(1, ((span[1] or 0) - (span[0] or 0)) // slices + 1)
-    timed = captures.select("record_id", "page", "full", seconds.alias("at")).withColumn("slice", F.floor((F.col("at") - (span[0] or 0)) / width))
+    timed = captures.distinct().select("record_id", "page", "captured_at", "full", seconds.alias("at")).withColumn("slice", F.floor((F.col("at") - (span[0] or 0)) / width))
     answer = F.when(F.col("full"), F.struct("at", "record_id"))
 
     in_slice = Window.partitionBy("page", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
@@ -65,17 +65,19 @@ def latest_earlier(captures: DataFrame, slices: int = TIME_SLICES) -> DataFrame:
     newest = timed.groupBy("page", "slice").agg(F.max(answer).alias("newest"))
     carried = newest.select("page", "slice", F.max("newest").over(before).alias("carried"))
     found = timed.withColumn("near", F.max(answer).over(in_slice)).where(~F.col("full")).join(carried, ["page", "slice"])
-    return found.select("record_id", F.coalesce("near.record_id", "carried.record_id").alias("original_id"))
+    return found.select("record_id", "page", "captured_at", F.coalesce("near.record_id", "carried.record_id").alias("original_id"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Every 304 capture with the content that it stands for.
 
-    ``captures`` has record_id (unique), url, captured_at, status, headers (map of text) and body.  Returns
+    ``captures`` has record_id, url, captured_at, status, headers (map of text) and body.  Returns
     record_id, url, captured_at, original_id, outcome, headers and body.  ``outcome`` is ``match`` or
     ``unchecked`` (no validator in common), both with merged headers and the original's body; ``mismatch``,
     if the page had changed in between; or ``no_original``, also for a null url or time.  The last two have
     the revisit's own headers and no body.  A full response is one with status 200 and a body.
+    Each row of a revisit gives one row, repeated ones too.  If several full responses share a record_id, the
+    first of them counts, by time, then body, then headers.
     """
     headers = F.coalesce(lower_names(F.col("headers")), F.create_map().cast("map<string,string>"))
     known = captures.withColumn("page", canonical_url(F.col("url"))).withColumn("headers", headers)
@@ -83,9 +85,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     placed = known.where((full | (F.col("status") == 304)) & F.col("page").isNotNull() & F.col("captured_at").isNotNull() & F.col("record_id").isNotNull())
     pairs = staged(latest_earlier(placed.select("record_id", "page", "captured_at", F.coalesce(full, F.lit(False)).alias("full"))).where("original_id IS NOT NULL"), "revisit-pairs")
 
-    revisits = known.where("status = 304").select("record_id", "url", "captured_at", "headers").join(pairs, "record_id", "left")
+    revisits = known.where("status = 304").select("record_id", "url", "page", "captured_at", "headers").join(pairs, ["record_id", "page", "captured_at"], "left")
     # A page that never changes may be the original of very many revisits; adaptive execution splits such a key.
-    originals = known.where(full).select(F.col("record_id").alias("original_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
+    content = F.struct(F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
+    first = F.min_by(content, F.struct("captured_at", "body", F.array_sort(F.map_entries("headers"))))
+    originals = known.where(full).groupBy(F.col("record_id").alias("original_id")).agg(first.alias("original")).select("original_id", "original.*")
     both = revisits.join(originals, "original_id", "left")
     outcome = F.when(F.col("stored").isNull(), "no_original").otherwise(validator_verdict(F.col("headers"), F.col("stored")))
     good = F.col("outcome").isin("match", "unchecked")

@@ -209,3 +209,32 @@ def test_validators_and_headers(spark):
     assert found[2]["headers"] == {"etag": '"1"', "content-type": "text/html", "date": "now"}
     assert found[2]["body"] == "body" and found[3]["body"] is None
     assert revisits.resolve_revisits(captures(spark, [])).count() == 0
+
+
+def test_repeated_captures_do_not_multiply(spark):
+    rows = [(1, "http://a.org/", 0, 200, {"etag": "1"}, "body"), (2, "http://a.org/", 1, 304, {"etag": "1"}, None)] * 2
+    rows += [(1, "http://a.org/", 0, 200, {"etag": "1"}, "later in order"), (None, None, None, 304, None, None), (None, None, None, None, None, None)]
+    found = [(r["record_id"], r["outcome"], r["body"]) for r in revisits.resolve_revisits(captures(spark, rows)).orderBy("record_id").collect()]
+    assert found == [(None, "no_original", None), (2, "match", "body"), (2, "match", "body")]
+
+
+def plain_poisson(mean, u):
+    """The least count whose cumulated chance exceeds u."""
+    count, p = 0, math.exp(-mean)
+    total = p
+    while u >= total and count < 64:
+        count += 1
+        p *= mean / count
+        total += p
+    return count
+
+
+def test_copies_equal_the_inverted_distribution_row_by_row(spark):
+    docs = spark.range(800).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"))
+    rates = {"s0": 0.3, "s1": 2.5, "s2": 40.0}
+    table = spark.createDataFrame(list(rates.items()), "source string, rate double")
+    copies = Counter(r["doc_id"] for r in source_mixing.mix_sources(docs, table, seed=3).collect())
+    draws = [source_mixing.uniform(F.xxhash64(F.lit(3), "doc_id", "text"), F.lit(k)) for k in (1, 2, 3)]
+    for doc_id, source, *u in docs.select("doc_id", "source", *draws).collect():
+        times = math.ceil(rates.get(source, 0) / source_mixing.MEAN_AT_ONCE)
+        assert copies[doc_id] == sum(plain_poisson(rates[source] / times, x) for x in u[:times])

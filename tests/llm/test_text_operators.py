@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -163,6 +164,20 @@ def test_the_model_leaves_other_numbers_alone(model):
         assert finder.spans(text) == []
 
 
+def test_long_lines_of_numbers_take_little_memory(model):
+    generator = random.Random(7)
+    card = "4111111111111111 5500005555555559"
+    line = ", ".join(f"[{generator.uniform(-180, 180):.6f}, {generator.uniform(-90, 90):.6f}]" for _ in range(4000))
+    finder = personal_data.SpanFinder(model)
+    tracemalloc.start()
+    found = finder.spans(f"{line}, {card}, {line}")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    at = len(line) + 2
+    assert [s[:3] for s in found if s[2] == 2] == [(at, at + 16, 2), (at + 17, at + 33, 2)]
+    assert peak < 30e6
+
+
 def test_redaction_changes_only_what_it_must(spark, model):
     docs = documents(spark, ["mail a.b@c.org or 1.2.3.4!", "nothing here"]).unionByName(odd_documents(spark))
     redacted = personal_data.redact_personal_data(docs, model)
