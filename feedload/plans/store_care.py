@@ -115,7 +115,7 @@ def repair_store_days(spark: SparkSession, delivered: DataFrame, store: str, rem
         date = F.col("report_date")
         whole = table.where(date.isin([d for d in touched if d is not None]) | (date.isNull() if None in touched else F.lit(False)))
         kept = whole.join(changes.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(*REPORT_COLUMNS)
-        partitions.replace_partitions(spark, kept.unionByName(put_in.select(*REPORT_COLUMNS)).hint("rebalance", "report_date"), store)
+        partitions.replace_partitions(spark, kept.unionByName(put_in.select(*REPORT_COLUMNS)).hint("rebalance", "report_date"), store, touched)
     return changes.select(*KEY_COLUMNS, "service_day", "change", "file_name", "distance_along_trip")
 
 

@@ -42,11 +42,13 @@ def land_whole_files(
     landing: str = LANDING_DIR,
     grouped: bool = False,
     fatal: tuple[str, ...] = (),
+    writing: dict[str, str] | None = None,
 ) -> tuple[list[str], dict[str, str]]:
     """Land files as ``land_files`` does, but for those with a row that has a ``failure``.
 
     Such a file isn't whole.  Returns the names landed, and each failed name with its failure.  A failure
     listed in ``fatal`` raises an error with the text of its ``line``, and then no file is landed.
+    ``writing`` holds options of Spark's text writer.
     """
     spark: SparkSession = lines.sparkSession
     staging = f"{root.rstrip('/')}/.staging-{uuid.uuid4().hex[:12]}"
@@ -55,6 +57,7 @@ def land_whole_files(
         ordered.sortWithinPartitions("failure", "file_name", "line_no")
         .select("failure", "file_name", "line")
         .write.partitionBy("failure", "file_name")
+        .options(**writing or {})
         .text(staging)
     )
     jvm = spark.sparkContext._jvm

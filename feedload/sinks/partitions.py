@@ -9,12 +9,14 @@ the next one finishes the exchange before it does anything else.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload.schemas import REPORT_COLUMNS
 from feedload.session import make_dirs, path_exists, rename_path
+from feedload.sinks.landing import NO_VALUE
 
 NEW, OLD, COMPLETE = "_new-", "_replaced-", "_complete"
 
@@ -43,10 +45,15 @@ def finish_exchanges(spark: SparkSession, store: str) -> None:
             _exchange(spark, store, name)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, store: str) -> None:
-    """Let ``rows`` take the place of all stored rows of their dates; ``rows`` may be read from the table itself."""
+def replace_partitions(spark: SparkSession, rows: DataFrame, store: str, dates: Iterable[str | None] = ()) -> None:
+    """Let ``rows`` take the place of all stored rows of their dates; ``rows`` may be read from the table itself.
+
+    Stored rows of ``dates`` go even if ``rows`` has none of that date.
+    """
     name = f"{NEW}{uuid.uuid4().hex[:12]}"
     rows.select(*REPORT_COLUMNS).write.partitionBy("report_date").parquet(f"{store}/{name}")
+    for date in dates:
+        make_dirs(spark, f"{store}/{name}/report_date={NO_VALUE if date is None else date}")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/{name}/{COMPLETE}")
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
     _exchange(spark, store, name)
