@@ -77,7 +77,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     if the page had changed in between; or ``no_original``, also for a null url or time.  The last two have
     the revisit's own headers and no body.  A full response is one with status 200 and a body.
     Each row of a revisit gives one row, repeated ones too.  If several full responses share a record_id, the
-    first of them counts, by time, then body, then headers.
+    earliest counts, and of several at that time always the same one.
     """
     headers = F.coalesce(lower_names(F.col("headers")), F.create_map().cast("map<string,string>"))
     known = captures.withColumn("page", canonical_url(F.col("url"))).withColumn("headers", headers)
@@ -88,7 +88,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisits = known.where("status = 304").select("record_id", "url", "page", "captured_at", "headers").join(pairs, ["record_id", "page", "captured_at"], "left")
     # A page that never changes may be the original of very many revisits; adaptive execution splits such a key.
     content = F.struct(F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
-    first = F.min_by(content, F.struct("captured_at", "body", F.array_sort(F.map_entries("headers"))))
+    first = F.min_by(content, F.struct("captured_at", F.xxhash64("body", F.array_sort(F.map_entries("headers")))))
     originals = known.where(full).groupBy(F.col("record_id").alias("original_id")).agg(first.alias("original")).select("original_id", "original.*")
     both = revisits.join(originals, "original_id", "left")
     outcome = F.when(F.col("stored").isNull(), "no_original").otherwise(validator_verdict(F.col("headers"), F.col("stored")))

@@ -213,7 +213,7 @@ def test_validators_and_headers(spark):
 
 def test_repeated_captures_do_not_multiply(spark):
     rows = [(1, "http://a.org/", 0, 200, {"etag": "1"}, "body"), (2, "http://a.org/", 1, 304, {"etag": "1"}, None)] * 2
-    rows += [(1, "http://a.org/", 0, 200, {"etag": "1"}, "later in order"), (None, None, None, 304, None, None), (None, None, None, None, None, None)]
+    rows += [(1, "http://a.org/", 5, 200, {"etag": "1"}, "later"), (None, None, None, 304, None, None), (None, None, None, None, None, None)]
     found = [(r["record_id"], r["outcome"], r["body"]) for r in revisits.resolve_revisits(captures(spark, rows)).orderBy("record_id").collect()]
     assert found == [(None, "no_original", None), (2, "match", "body"), (2, "match", "body")]
 
