@@ -104,3 +104,13 @@ def test_landing_again_replaces_the_file(spark, scratch):
     land_files(second, f"{scratch}/landing")
     with open(os.path.join(local(scratch), "landing/incoming/a.txt"), encoding="utf-8") as f:
         assert f.read() == "new\ntext\n"
+
+
+def test_archives_are_dealt_evenly_over_tasks(spark, scratch):
+    for day in range(1, 17):
+        _archive(f"{scratch}/many", f"2014-08-{day:02d}.txt.xz", "h\n1\n")
+    listed = archives.archive_files(spark, f"{scratch}/many")
+    fetched = archives.read_archives(listed, concurrency=8).select("file_name", F.spark_partition_id().alias("task")).distinct()
+    assert [r["count"] for r in fetched.groupBy("task").count().collect()] == [2] * 8
+    decoded = archives.read_xz(listed).select("file_name", F.spark_partition_id().alias("task")).distinct()
+    assert [r["count"] for r in decoded.groupBy("task").count().collect()] == [1] * 16
