@@ -1,3 +1,4 @@
+import io
 import lzma
 import os
 
@@ -114,3 +115,14 @@ def test_archives_are_dealt_evenly_over_tasks(spark, scratch):
     assert [r["count"] for r in fetched.groupBy("task").count().collect()] == [2] * 8
     decoded = archives.read_xz(listed).select("file_name", F.spark_partition_id().alias("task")).distinct()
     assert [r["count"] for r in decoded.groupBy("task").count().collect()] == [1] * 16
+
+
+def test_a_body_that_is_not_kept_is_never_held_whole(monkeypatch):
+    class Response(io.BytesIO):
+        def read(self, size=-1):
+            assert 0 < size <= archives.CHUNK_BYTES
+            return super().read(size)
+
+    # A body made up for the test.
+    monkeypatch.setattr(archives.urllib.request, "urlopen", lambda url, timeout: Response(b"x" * 3_000_000))
+    assert archives.fetch_one("http://archive.example/a", None, 1.0, keep=False) == (True, 3_000_000, None, None)
