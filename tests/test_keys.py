@@ -84,3 +84,10 @@ def test_store_conflicts_names_differing_columns(spark):
     assert [(tuple(r["differing"]), r["stored_distance"], r["incoming_distance"]) for r in got] == [
         (("distance_along_trip",), 3.0, 2.0)
     ]
+
+
+def test_exact_repeats_aggregate_only_rows_that_repeat(spark):
+    rows = [(None, "a", 0.0), (None, "a", -0.0), ("a", None, 0.0), ("b", "b", 1.0), ("b", "b", 1.0), ("b", "b", 1.0), ("b", "b", None)]
+    found = keys.exact_repeats(spark.createDataFrame(rows, "x string, y string, z double"))
+    assert sorted((r["y"], r["copies"]) for r in found.collect()) == [("a", 2), ("b", 3)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
