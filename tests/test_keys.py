@@ -91,3 +91,10 @@ def test_exact_repeats_aggregate_only_rows_that_repeat(spark):
     found = keys.exact_repeats(spark.createDataFrame(rows, "x string, y string, z double"))
     assert sorted((r["y"], r["copies"]) for r in found.collect()) == [("a", 2), ("b", 3)]
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_new_keys_are_those_not_stored(spark):
+    batch = spark.createDataFrame([("t1", 1), ("t1", 1), ("t2", 1), ("t1", 2)], "time_received string, vehicle_id bigint")
+    stored = spark.createDataFrame([("t1", 1)], "time_received string, vehicle_id bigint")
+    assert sorted(map(tuple, keys.new_keys(batch, stored).collect())) == [("t1", 2), ("t2", 1)]
+    assert keys.new_keys(batch, batch).isEmpty()
