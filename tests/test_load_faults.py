@@ -190,3 +190,10 @@ def test_a_file_without_one_busy_hour_is_suspect(spark, scratch):
     whole = {hour: 40 for hour in range(8, 18)}
     found = volume_verdicts(spark, scratch, stored, {"2025-06-21": whole, "2025-06-22": whole | {11: 0}})
     assert {day: (r["low_hours"], r["suspect"]) for day, r in found.items()} == {"2025-06-21": ([], False), "2025-06-22": ([11], True)}
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("file:/a/2014-08-01.txt", 0, 1, "1\t2")], "uri string, block_start bigint, line_id bigint, line string")
+    parsed = landing.parse_lines(lines, landing.Header(b"latitude\tvehicle_id"))
+    assert [tuple(r) for r in parsed.select("latitude", "vehicle_id", "longitude").collect()] == [(1.0, 2, None)]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
