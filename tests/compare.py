@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["bus_positions", "stored_positions", "feed_files", "load_audit", "archive_pages"]
+TABLES = ["bus_positions", "stored_positions", "feed_files", "load_audit", "archive_pages", "events"]
 
 
 def tables_dir(scale: str) -> str:
