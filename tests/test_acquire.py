@@ -117,6 +117,16 @@ def test_archives_are_dealt_evenly_over_tasks(spark, scratch):
     assert [r["count"] for r in decoded.groupBy("task").count().collect()] == [1] * 16
 
 
+def test_fetched_texts_come_many_lines_to_a_row(spark, scratch):
+    # A text made up for the test, without a line feed at its end.
+    text = "h\n\n" + "".join(f"{n}\n" for n in range(500_000)) + "last"
+    _archive(f"{scratch}/blocks", "2014-08-01.txt.xz", text)
+    rows = archives.read_archives(archives.archive_files(spark, f"{scratch}/blocks")).orderBy("line_no").collect()
+    assert 1 < len(rows) < 100
+    assert "\n".join(r["line"] for r in rows) == text
+    assert [r["line_no"] for r in rows] == [1 + sum(r["line"].count("\n") + 1 for r in rows[:k]) for k in range(len(rows))]
+
+
 def test_a_body_that_is_not_kept_is_never_held_whole(monkeypatch):
     class Response(io.BytesIO):
         def read(self, size=-1):
