@@ -147,7 +147,7 @@ def keyed(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return (texts.astype(np.uint64) << np.uint64(64 - ROW_BITS)) | (hashes >> np.uint64(ROW_BITS))
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text", lower: bool = False) -> Iterator[tuple[pa.RecordBatch, TextPiece]]:
+def pieces(batch: pa.RecordBatch, column: str = "text", lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, TextPiece]]:
     """Cut a batch into row ranges of bounded size, each with its texts; a null text is empty."""
     if not batch.num_rows:
         return
@@ -157,7 +157,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text", lower: bool = False) ->
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         stop = min(max(stop, start + 1), start + CHUNK_ROWS, len(texts))
         own = offsets[start : stop + 1]
         yield batch.slice(start, stop - start), TextPiece(data[own[0] : own[-1]], own - own[0], lower)
@@ -171,11 +171,12 @@ def add_columns(
     carry: Sequence[str] | None = None,
     reads: Sequence[str] = ("text",),
     lower: bool = False,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``docs`` with the columns of ``fields``, which ``compute`` makes for one piece of texts at a time.
 
     ``carry`` names the columns of ``docs`` to keep (all, unless given).  A column of ``docs`` with the
-    name of a new one gives way to it.
+    name of a new one gives way to it.  ``size`` is about how many bytes of text a piece has.
     """
     new = {name.lower() for name in fields.names}
     kept = [c for c in (docs.columns if carry is None else carry) if c.lower() not in new]
@@ -184,7 +185,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch, reads[0], lower):
+            for rows, texts in pieces(batch, reads[0], lower, size):
                 made = compute(rows, texts)
                 columns = [rows.column(c) for c in kept] + [
                     x if isinstance(x, pa.Array) else pa.array(x, arrow.field(len(kept) + k).type) for k, x in enumerate(made)

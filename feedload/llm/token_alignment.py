@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import cache
+from functools import cache, lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -29,6 +29,9 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A pair of ids as one number: the first above this many bits.
 ID_BITS = 20
 LINKS_AT_ONCE = 1 << 22
+LETTERS_AT_ONCE = 1 << 17
+# Bytes of text aligned together; the arrays for them take about a hundred times as much.
+BLOCK_BYTES = 1 << 20
 
 IDS = ArrayType(IntegerType())
 GROUP = StructType([StructField("a", IDS), StructField("b", IDS)])
@@ -86,8 +89,20 @@ class TokenizerPair:
         return bytes([int(text[3:5], 16)]) if self.b.is_byte(i) else text.replace("▁", " ").encode()
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        first = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [e.ids for e in first], self.b.encode(texts, num_threads=1)
+        """The ids of each text by both tokenizers, which return far more than ids and so get some texts at a time."""
+        ends = np.cumsum([len(t) for t in texts])
+        first, at = [], 0
+        while at < len(texts):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] - len(texts[at]) + LETTERS_AT_ONCE, "right")))
+            first += [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts[at:stop]], add_special_tokens=False)]
+            at = stop
+        return first, self.b.encode(texts, num_threads=1)
+
+
+@lru_cache(1)
+def _tokenizers(byte_level: bytes, pieces: bytes) -> TokenizerPair:
+    """The pair made from these files, kept for the next task of the same process."""
+    return TokenizerPair(byte_level, pieces)
 
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -227,14 +242,11 @@ def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame
     byte, has no tokens.  One row for each row of ``docs``; own columns with these names give way.
     """
     files = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
-    made: list[TokenizerPair] = []
 
     def align(_: pa.RecordBatch, texts: TextPiece):
-        if not made:
-            made.append(TokenizerPair(*files.value))
-        return _align(made[0], texts)
+        return _align(_tokenizers(*files.value), texts)
 
-    return add_columns(docs, ALIGNED, align)
+    return add_columns(docs, ALIGNED, align, size=BLOCK_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

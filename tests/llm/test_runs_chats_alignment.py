@@ -147,6 +147,26 @@ def test_links_equal_a_plain_alignment(spark, files):
         assert row["n_best"] == sum(n for p, n in own.items() if counts[p] == most[p[0]])
 
 
+def test_tokenizers_are_kept_and_get_some_texts_at_a_time(files, monkeypatch):
+    pair = token_alignment._tokenizers(*files)
+    assert token_alignment._tokenizers(*files) is pair
+    texts = [sentence(random.Random(k), 9) for k in range(20)] + ["", "a" * 200]
+    whole = pair.encode(texts)
+
+    class Counting:
+        largest = 0
+
+        def encode_batch_fast(self, some, **options):
+            self.largest = max(self.largest, len(some))
+            return tokenizer.encode_batch_fast(some, **options)
+
+    tokenizer, counting = pair.a, Counting()
+    monkeypatch.setattr(token_alignment, "LETTERS_AT_ONCE", 100)
+    monkeypatch.setattr(pair, "a", counting)
+    assert pair.encode(texts) == whole
+    assert counting.largest < 10
+
+
 def test_alignment_of_an_empty_table(spark, files):
     aligned = staged(token_alignment.align_tokens(no_documents(spark), *files), "aligned")
     assert token_alignment.score_links(aligned, ["doc_id"]).count() == 0
