@@ -2,7 +2,8 @@
 
 Both tokenizers cut the same bytes.  Where tokens of both end together, a group ends.  To label the groups,
 every token points to the farthest-reaching token that overlaps it, and all pointers are doubled at once
-until each leads to the last token of its group.
+until each leads to the last token of its group.  With the usual tokenizers no token reaches over a single
+space into the next word, so each different word of some documents is encoded and grouped once, wherever it stands.
 
 The pairs of ids linked within groups are then counted over all documents.  Documents processed together
 share one list of pairs, so the shuffle carries a frequent pair once for each such block, not for each text.
@@ -10,6 +11,7 @@ share one list of pairs, so the shuffle carries a frequent pair once for each su
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from functools import cache, lru_cache
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from feedload.llm.byte_pairs import SPLIT_PATTERN
 from feedload.llm.staging import staged
 from feedload.llm.text_arrays import TextPiece, add_columns
 
@@ -30,6 +33,9 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 ID_BITS = 20
 LINKS_AT_ONCE = 1 << 22
 LETTERS_AT_ONCE = 1 << 17
+# Bytes that surely begin no white space when they follow a space; some lead bytes begin such characters.
+_BEGINS_WORD = np.arange(256) > 0x20
+_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 # Bytes of text aligned together; the arrays for them take about a hundred times as much.
 BLOCK_BYTES = 1 << 20
 
@@ -69,12 +75,35 @@ class Vocabulary:
         return self.bytes[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - (ends - sizes), sizes)]
 
 
+def _merges_by_id(tokenizer, settings: dict) -> bool:
+    """Whether a tokenizer cuts texts by the usual pattern and then always merges the two tokens that give the least id.
+
+    Merging by id alone gives the same tokens if merges are listed in the order of the ids they make, and if
+    every token's own text is encoded as that token.
+    """
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    model, cut = settings["model"], settings["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or settings["normalizer"] or any(cut.get(k) != v for k, v in usual.items()):
+        return False
+    if any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")):
+        return False
+    vocabulary = model["vocab"]
+    made = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    special = {t["content"] for t in settings["added_tokens"]}
+    whole = all([t.id for t in tokenizer.model.tokenize(text)] == [i] for text, i in vocabulary.items() if text not in special)
+    return whole and all(a < b for a, b in zip(made, made[1:]))
+
+
 class TokenizerPair:
-    """The two tokenizers, made from the contents of their files."""
+    """The two tokenizers, made from the contents of their files.
+
+    ``by_words`` says that neither has tokens that reach over a single space into the next word.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=pieces)
@@ -82,14 +111,21 @@ class TokenizerPair:
         as_byte = _byte_of_character()
         spelled = {i: bytes(map(as_byte.get, token)) for token, i in self.a.get_vocab().items() if all(c in as_byte for c in token)}
         self.bytes_a = Vocabulary(spelled)
-        self.bytes_b = Vocabulary({i: self._piece(i) for i in range(self.b.get_piece_size())})
+        pieces_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
+        self.bytes_b = Vocabulary(pieces_b)
+        self.by_words = _merges_by_id(self.a, json.loads(byte_level)) and not any(b" " in p.lstrip(b" ") for p in pieces_b.values())
+        if self.by_words:
+            special = self.a.get_added_tokens_decoder()
+            self.ranked = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in spelled.items() if i not in special}, special_tokens={})
 
     def _piece(self, i: int) -> bytes:
         text = self.b.id_to_piece(i)
         return bytes([int(text[3:5], 16)]) if self.b.is_byte(i) else text.replace("▁", " ").encode()
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each text by both tokenizers, which return far more than ids and so get some texts at a time."""
+        """The ids of a space and each text by both tokenizers; the general one returns far more than ids and so gets some texts at a time."""
+        if self.by_words:
+            return [self.ranked.encode_ordinary(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
         ends = np.cumsum([len(t) for t in texts])
         first, at = [], 0
         while at < len(texts):
@@ -174,6 +210,38 @@ def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.List
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, kind))
 
 
+def distinct_words(texts: list[bytes], cut: bool = True) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of texts that each begin with a space; which of them all texts consist of, and how many each has.
+
+    Joined in order, the words are the texts.  A word begins at a single space that no white space follows: there
+    both tokenizers begin a new token, whatever stands around it.  Without ``cut`` each text is a word.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    space = data == 0x20
+    cuts = np.flatnonzero(space[1:-1] & ~space[:-2] & _BEGINS_WORD[data[2:]]) + 1
+    # The second tokenizer takes U+2581 for a space.
+    cuts = cuts[(cuts < 3) | (data[cuts - 1] != 0x81) | (data[cuts - 2] != 0x96) | (data[cuts - 3] != 0xE2)]
+    begins = np.zeros(len(data), bool)
+    begins[cuts] = cut
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets))
+
+
+def _places(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where the items of the chosen lists stand, if lists of these lengths lie one after another."""
+    n = counts[chosen]
+    ends = np.cumsum(n)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(counts) - counts)[chosen] - (ends - n), n)
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each list's values, for lists of these lengths one after another."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
+
+
 def _kept(vocabulary: Vocabulary, lists: list[list[int]], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids, one text after another, the number of each text's, and whether they spell the text."""
     ids, counts = _flat(lists)
@@ -212,24 +280,32 @@ def _written(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b:
 
 def _align(pair: TokenizerPair, texts: TextPiece):
     data, offsets = texts.data.tobytes(), texts.offsets.tolist()
-    own = [data[a:b] for a, b in zip(offsets, offsets[1:])]
-    spaced = [b" " + t for t in own]
-    sides = [_kept(v, lists, spaced) for v, lists in zip((pair.bytes_a, pair.bytes_b), pair.encode([t.decode() for t in own]))]
-    whole = sides[0][2] & sides[1][2] & (np.diff(texts.offsets) > 0)
-    (ids_a, n_a), (ids_b, n_b) = ((ids[np.repeat(whole, n)], n * whole) for ids, n, _ in sides)
+    words, of, n_words = distinct_words([b" " + data[a:b] for a, b in zip(offsets, offsets[1:])], pair.by_words)
+    sides = [_kept(v, lists, words) for v, lists in zip((pair.bytes_a, pair.bytes_b), pair.encode([w[1:].decode() for w in words]))]
+    spelled = sides[0][2] & sides[1][2]
+    (ids_a, n_a), (ids_b, n_b) = ((ids[np.repeat(spelled, n)], n * spelled) for ids, n, _ in sides)
     group_a, group_b = group_labels(np.cumsum(pair.bytes_a.sizes(ids_a)), np.cumsum(pair.bytes_b.sizes(ids_b)))
     in_a, in_b = np.bincount(group_a), np.bincount(group_b)
-    text = np.repeat(np.arange(len(own)), n_a)[np.cumsum(in_a) - 1]
-    groups = np.searchsorted(text, np.arange(len(own) + 1))
-    links = np.concatenate([[0], np.cumsum(in_a * in_b)])[groups]
-    pairs, times, bounds = linked_pairs(ids_a, group_a, ids_b, group_b, text, len(own))
-    written, ends = _written(ids_a, group_a, ids_b, group_b, np.append(text[1:] != text[:-1], True)[: len(text)])
-    ends = np.concatenate([[0], ends])[groups].tolist()
-    digests = [sha256(written[a:b]).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
+    word = np.repeat(np.arange(len(words)), n_a)[np.cumsum(in_a) - 1]
+    groups = np.bincount(word, minlength=len(words))
+    written, ends = _written(ids_a, group_a, ids_b, group_b, np.append(word[1:] != word[:-1], True)[: len(word)])
+    ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(groups)])].tolist()
+    written = [written[a:b] for a, b in zip(ends, ends[1:])]
+
+    # From here on all words of the texts, not only different ones.
+    whole = (_sums(~spelled[of], n_words) == 0) & (np.diff(texts.offsets) > 0)
+    of, n_words = of[np.repeat(whole, n_words)], n_words * whole
+    ids_a, ids_b, placed = ids_a[_places(n_a, of)], ids_b[_places(n_b, of)], _places(groups, of)
+    in_a, in_b = in_a[placed], in_b[placed]
+    n_a, n_b, n_groups = (_sums(n[of], n_words) for n in (n_a, n_b, groups))
+    numbers = np.arange(len(placed))
+    pairs, times, bounds = linked_pairs(ids_a, np.repeat(numbers, in_a), ids_b, np.repeat(numbers, in_b), np.repeat(np.arange(len(texts)), n_groups), len(texts))
+    shown, ends = [written[w] for w in of.tolist()], np.concatenate([[0], np.cumsum(n_words)]).tolist()
+    digests = [sha256(b";".join(shown[a:b])).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
     listed = [_lists(ids, np.concatenate([[0], np.cumsum(n)]), pa.int32()) for ids, n in ((ids_a, in_a), (ids_b, in_b))]
-    listed = pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.StructArray.from_arrays(listed, ["a", "b"]))
-    block = [uuid.uuid4().hex] * len(own)
-    return n_a, n_b, np.diff(groups), np.diff(links), digests, listed, _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int64()), block
+    listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_groups)]), pa.int32()), pa.StructArray.from_arrays(listed, ["a", "b"]))
+    block = [uuid.uuid4().hex] * len(texts)
+    return n_a, n_b, n_groups, _sums(in_a * in_b, n_groups), digests, listed, _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int64()), block
 
 
 def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:

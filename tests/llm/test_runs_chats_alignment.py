@@ -8,10 +8,12 @@ from bisect import bisect
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedload.llm import chat_format, periodic_runs, token_alignment
 from feedload.llm.staging import staged
+from feedload.llm.text_arrays import TextPiece
 from tests.llm.rows import documents, no_documents, odd_documents, sentence
 
 
@@ -163,8 +165,26 @@ def test_tokenizers_are_kept_and_get_some_texts_at_a_time(files, monkeypatch):
     tokenizer, counting = pair.a, Counting()
     monkeypatch.setattr(token_alignment, "LETTERS_AT_ONCE", 100)
     monkeypatch.setattr(pair, "a", counting)
+    monkeypatch.setattr(pair, "by_words", False)
     assert pair.encode(texts) == whole
-    assert counting.largest < 10
+    assert 0 < counting.largest < 10
+
+
+def test_each_different_word_is_encoded_once(files, monkeypatch):
+    pair = token_alignment._tokenizers(*files)
+    generator = random.Random(6)
+    signs = ["a", "the", " ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2581", "'s", "12", "é", "\u0301", "слово", "語", "あ", "<|endoftext|>", "\0", "..."]
+    texts = ["".join(generator.choices(signs, k=generator.randrange(25))) for _ in range(500)] + ["again and again " * 300]
+    data = [t.encode() for t in texts]
+    piece = TextPiece(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    encoded, encode = [], pair.encode
+    monkeypatch.setattr(pair, "encode", lambda words: encoded.extend(words) or encode(words))
+    results = []
+    for by_words in (True, False):
+        monkeypatch.setattr(pair, "by_words", by_words)
+        results.append([c.to_pylist() if isinstance(c, pa.Array) else list(c) for c in token_alignment._align(pair, piece)[:-1]])
+        assert not by_words or encoded.count("again") == 1 and len(encoded) == len(set(encoded))
+    assert results[0] == results[1]
 
 
 def test_alignment_of_an_empty_table(spark, files):
