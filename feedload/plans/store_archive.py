@@ -32,8 +32,9 @@ def _line() -> F.Column:
     return F.array_join(F.array(*[F.col(c).cast("string") for c in FEED_COLUMNS]), "\t", "")
 
 
-def _cell(column: str) -> F.Column:
-    return F.nullif(F.get(F.split("line", "\t", -1), F.lit(FEED_COLUMNS.index(column))), F.lit("")).try_cast(FEED_TYPES[column])
+def _cell(column: str, cells: F.Column | None = None) -> F.Column:
+    cells = F.split("line", "\t", -1) if cells is None else cells
+    return F.nullif(F.get(cells, F.lit(FEED_COLUMNS.index(column))), F.lit("")).try_cast(FEED_TYPES[column])
 
 
 def with_lines(reports: DataFrame) -> DataFrame:
@@ -42,10 +43,12 @@ def with_lines(reports: DataFrame) -> DataFrame:
     Reports with a tab or a line feed in their text aren't among them.
     """
     plain = lambda c: F.nullif(F.col(c), F.lit("")) if FEED_TYPES[c].typeName() == "string" else F.col(c)
-    lined = reports.withColumn("line", _line()).where(~F.contains("line", F.lit("\n")) & (F.size(F.split("line", "\t", -1)) == len(FEED_COLUMNS)))
+    # Exploding arrays of one makes Spark write and split each line once, not again for every use of its cells.
+    lined = reports.withColumn("line", F.explode(F.array(_line()))).where(~F.contains("line", F.lit("\n")))
+    lined = lined.withColumn("_cells", F.explode(F.array(F.split("line", "\t", -1)))).where(F.size("_cells") == len(FEED_COLUMNS))
     for c in FEED_COLUMNS:
-        lined = lined.where(_cell(c).eqNullSafe(plain(c)))
-    return lined
+        lined = lined.where(_cell(c, F.col("_cells")).eqNullSafe(plain(c)))
+    return lined.drop("_cells")
 
 
 def archived_lines(spark: SparkSession, archives: str, names: list[str]) -> DataFrame:
@@ -99,7 +102,8 @@ def archive_store_days(spark: SparkSession, store: str, archives: str, first_kep
 
     back = archived_lines(spark, archives, names).withColumnRenamed("n", "found")
     restored = F.least("n", F.coalesce("found", F.lit(0))).alias("restored")
-    proven = session.stage_table(moving.join(back, ["file_name", "line"], "left").select("service_day", "file_name", "line", "n", "dates", restored), folder, "proven")
+    # Compressed lines look small enough to be sent whole to every task, but they aren't.
+    proven = session.stage_table(moving.join(back.hint("merge"), ["file_name", "line"], "left").select("service_day", "file_name", "line", "n", "dates", restored), folder, "proven")
     gone = proven.where("restored = n")
     touched = [r[0] or None for r in gone.select(F.explode("dates")).distinct().collect()]  # a few for each day
     if touched:

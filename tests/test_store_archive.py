@@ -83,3 +83,11 @@ def test_repair_empties_a_date_that_no_file_delivered(spark, scratch):
     store_care.repair_store_days(spark, delivered, f"{scratch}/store", f"{scratch}/removed", *days)
     assert content(spark, f"{scratch}/store") == {("2025-06-02 09:00:00", 1)}
     assert spark.read.parquet(f"{scratch}/removed").where(F.col("vehicle_id") == 1).count() == 1
+
+
+def test_each_line_is_written_and_split_once(spark):
+    reports = keys.with_labels(frame(spark, ROWS).select(*FEED_COLUMNS))
+    lined = store_archive.with_lines(reports)
+    assert lined.count() == len(ROWS) - 1 and lined.columns == [*reports.columns, "line"]
+    plan = lined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("array_join(") == 1
