@@ -71,6 +71,22 @@ def test_xz_round_trip_and_landing(spark, scratch):
     assert not [n for n in os.listdir(os.path.join(local(scratch), "landing")) if n.startswith(".staging")]
 
 
+@pytest.mark.parametrize("open_files", [1000, 2])
+def test_files_of_one_task_are_landed_in_the_order_of_their_rows(spark, scratch, monkeypatch, open_files):
+    from feedload.sinks import landing
+
+    monkeypatch.setattr(landing, "OPEN_FILES", open_files)
+    # Lines made up for the test; their numbers run backwards, so a sort would turn them round.
+    rows = [(f"2014-08-0{d}.txt", -n, f"{d} {n}") for d in (3, 1, 2, 5, 4) for n in range(300)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert landing.land_files(lines, f"{scratch}/landing", grouped=True) == [f"2014-08-0{d}.txt" for d in range(1, 6)]
+    for d in range(1, 6):
+        with open(os.path.join(local(scratch), f"landing/incoming/2014-08-0{d}.txt"), encoding="utf-8") as f:
+            assert f.read().splitlines() == [f"{d} {n}" for n in range(300)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_corrupt_archive_raises_with_its_name(spark, scratch):
     path = _archive(f"{scratch}/bad", "2014-08-03.txt.xz", "h\n" * 50_000)
     with open(path, "rb") as f:
