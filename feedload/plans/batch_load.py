@@ -184,15 +184,17 @@ def load_rows(
 
     accepted = F.col("reject_reason").isNull() & ~F.col("header_line")
     facts = staged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted"), F.collect_set(F.when(accepted, F.substring("time_received", 1, 10))).alias("dates")
+        F.count(F.lit(1)).alias("lines"), F.count_if("header_line").alias("like_header"), F.count_if(accepted).alias("accepted"),
+        F.collect_set(F.when(accepted, F.substring("time_received", 1, 10))).alias("dates"),
     )
-    dates, refused = set(), 0
-    for name, lines, good, days in facts.collect():
+    dates, refused, repeated = set(), 0, False
+    for name, lines, like_header, good, days in facts.collect():
         outcomes[name].rows_read = lines - 1  # less the header
         refused += lines - 1 - (good if name in loaded else 0)
         dates |= set(days) if name in loaded else set()
+        repeated |= like_header > 1
     if refused:
-        bad = conform.refused_rows(without_headers(staged), [n for n in names if n not in loaded])
+        bad = conform.refused_rows(without_headers(staged, repeated), [n for n in names if n not in loaded])
         if rejects_epoch is None:
             sinks.append_rejects(bad, targets.rejects, run_date)
         else:

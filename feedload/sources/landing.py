@@ -207,11 +207,16 @@ def by_header(headers: dict[str, Header], read: Callable[[list[str], Header], Da
     return reduce(DataFrame.unionByName, [read(uris, headers[uris[0]]) for uris in alike.values()])
 
 
-def without_headers(rows: DataFrame) -> DataFrame:
-    """Drop one row marked ``header_line`` for each file; further ones are data that look like the header."""
-    repeated = rows.where("header_line").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    data = repeated.select(*rows.columns, F.explode(F.expr("sequence(2, copies)"))).select(*rows.columns)
-    return rows.where("NOT header_line").unionByName(data).drop("header_line")
+def without_headers(rows: DataFrame, repeated: bool = True) -> DataFrame:
+    """Drop one row marked ``header_line`` for each file; further ones are data that look like the header.
+
+    Where it is known that no file has further ones, ``repeated`` is false and ``rows`` are read once, not twice.
+    """
+    data = rows.where("NOT header_line")
+    if repeated:
+        copies = rows.where("header_line").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        data = data.unionByName(copies.select(*rows.columns, F.explode(F.expr("sequence(2, copies)"))).select(*rows.columns))
+    return data.drop("header_line")
 
 
 def parse_files(spark: SparkSession, uris: list[str], null_text: str | None = None) -> DataFrame:

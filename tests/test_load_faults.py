@@ -57,6 +57,24 @@ def test_a_repeated_header_line_is_data_at_any_split_size(spark, scratch):
     assert counts == [202, 202]
 
 
+@pytest.mark.parametrize("repeats, scans", [(0, 1), (2, 2)])
+def test_refused_lines_are_read_again_only_for_repeated_headers(spark, scratch, monkeypatch, repeats, scans):
+    write(f"{scratch}/landing", "incoming/2014-08-01.txt", HEADER, [dict(zip(HEADER, HEADER))] * repeats + [report("2014-08-01 10:00:00", 1), report(None, 2), report("junk", 3), report("junk", 3)])
+    write(f"{scratch}/landing", "incoming/2014-08-02.txt", HEADER, [report("2014-08-02 10:00:00", None)])
+    plans, refused_rows = [], batch_load.conform.refused_rows
+
+    def noted(*args):
+        refused = refused_rows(*args)
+        plans.append(refused._jdf.queryExecution().optimizedPlan().toString())
+        return refused
+
+    monkeypatch.setattr(batch_load.conform, "refused_rows", noted)
+    assert load(spark, scratch)["2014-08-01.txt"]["rows_read"] == 4 + repeats
+    assert [p.count("Relation [") for p in plans] == [scans]
+    reasons = sorted((r["file_name"], r["reason"]) for r in sinks.read_rejects(spark, f"{scratch}/rejects").collect())
+    assert reasons == [("2014-08-01.txt", "bad_time")] * (2 + repeats) + [("2014-08-01.txt", "null_time"), ("2014-08-02.txt", "null_vehicle")]
+
+
 def test_headers_are_known_whatever_the_number_of_cores(spark, scratch):
     for day in range(1, 21):
         write(f"{scratch}/landing", f"incoming/2014-08-{day:02}.txt", HEADER, [report(f"2014-08-{day:02} 10:00:00", 1)])
